@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeworks.functions.casting import ColumnOrName, col
 
@@ -22,7 +23,7 @@ WORD_WITH_MARKS = r"[\p{L}\p{M}]+"
 MARK = r"\p{M}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each value; nulls stay null."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

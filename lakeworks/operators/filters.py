@@ -99,7 +99,7 @@ def missing_fields(df: DataFrame, required: Sequence[str], checks: Mapping[str,
     ``checks`` overrides the failure predicate for some fields.
     """
     checks = dict(checks or {})
-    flags = [F.when(checks.get(n, _missing_check(df, n)), F.lit(n)) for n in required]
+    flags = [F.when(checks[n] if n in checks else _missing_check(df, n), F.lit(n)) for n in required]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
