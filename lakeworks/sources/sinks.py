@@ -8,6 +8,7 @@ replace only the dates being loaded.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,7 @@ def land_dated(
     fmt: str = "csv",
     options: Mapping[str, object] | None = None,
     max_records: int | None = None,
+    parallel_dates: int = 8,
 ) -> list[str]:
     """Land rows in the raw zone under ``root/dataset/yyyy/MM/dd/`` by their date.
 
@@ -112,14 +114,19 @@ def land_dated(
     )
     keyed.drop(date_col).write.mode("overwrite").options(**opts).partitionBy("_day").format(fmt).save(staging)
     fs, base = _hadoop_fs(spark, staging)
-    written = []
     days = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory())
-    for day_dir in days:
-        day = day_dir.split("=", 1)[1]
-        target = f"{root.rstrip('/')}/{dataset}/{day.replace('-', '/')}"
-        reader = spark.read.format(fmt).options(**_read_options(fmt, opts)).schema(keyed.drop(date_col, "_day").schema)
-        reader.load(f"{staging}/{day_dir}").write.mode("overwrite").options(**opts).format(fmt).save(target)
-        written.append(target)
+    schema = keyed.drop(date_col, "_day").schema
+
+    def replace(day_dir: str) -> str:
+        target = f"{root.rstrip('/')}/{dataset}/{day_dir.split('=', 1)[1].replace('-', '/')}"
+        staged = spark.read.format(fmt).options(**_read_options(fmt, opts)).schema(schema).load(f"{staging}/{day_dir}")
+        staged.write.mode("overwrite").options(**opts).format(fmt).save(target)
+        return target
+
+    # Each date is an independent small job; submitting several at once lets
+    # the scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(days)))) as pool:
+        written = list(pool.map(replace, days))
     fs.delete(base, True)
     return written
 
