@@ -42,7 +42,7 @@ def with_weighted_label(
     expr = None
     acc = 0.0
     for label, w in weights[:-1]:
-        acc += w
+        acc = round(acc + w, 12)
         expr = F.when(u < acc, label) if expr is None else expr.when(u < acc, label)
     last = F.lit(weights[-1][0])
     return df.withColumn(name, last if expr is None else expr.otherwise(last))

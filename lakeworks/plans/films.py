@@ -12,18 +12,16 @@ lines, and each fact is one more aggregate over it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.casting import try_double, try_long, year_date
 from lakeworks.functions.labels import film_generation, pandemic_period
 from lakeworks.functions.paths import path_date
-from lakeworks.operators.aggregates import exact_mean, frequencies, pick_one, stage_counts
+from lakeworks.operators.aggregates import exact_mean, pick_one, stage_counts
 from lakeworks.operators.filters import filter_contains
 from lakeworks.operators.joins import merge_sources
-from lakeworks.operators.ranking import sort_cols, top_k, top_k_per_group
+from lakeworks.operators.ranking import top_k, top_k_per_group
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.catalog import register_table
 from lakeworks.sources.files import read_table
@@ -276,10 +274,6 @@ ERAS = [("1990-2000", 1990, 2000), ("2010-2020", 2010, 2020)]
 
 def best_and_worst_by_era(conformed: DataFrame, eras=ERAS, k: int = 10) -> DataFrame:
     """The k highest and k lowest rated films of each era; ties by votes, id, year."""
-    era = None
-    for name, lo, hi in eras:
-        cond = F.col("ano_lancamento_int").between(lo, hi)
-        era = F.when(cond, name) if era is None else era.when(cond, name)
     parts = []
     for name, lo, hi in eras:
         in_era = conformed.filter(F.col("ano_lancamento_int").between(lo, hi)).withColumn("era", F.lit(name))
@@ -433,10 +427,6 @@ def run_register_lake_tables(spark: SparkSession, root: str, lake: str | None =
     return table.groupBy("dt").agg(F.count(F.lit(1)).alias("linhas"))
 
 
-def trusted_rows_per_date(trusted: DataFrame) -> DataFrame:
-    return frequencies(trusted, ["dt"], count_as="linhas")
-
-
 def stage_counts_of_load(raw: DataFrame, genre: str = GENRE) -> DataFrame:
     """Whole-load counts: input rows, rows of the genre, rows with a readable year."""
     return stage_counts(
@@ -447,6 +437,3 @@ def stage_counts_of_load(raw: DataFrame, genre: str = GENRE) -> DataFrame:
         ],
     )
 
-
-def sorted_for_report(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
-    return df.orderBy(*sort_cols(order))
