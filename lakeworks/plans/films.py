@@ -12,7 +12,7 @@ lines, and each fact is one more aggregate over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.casting import try_double, try_long, year_date
@@ -86,20 +86,22 @@ def trusted_stage_counts(raw: DataFrame, genre: str = GENRE) -> DataFrame:
     )
 
 
-def load_trusted_films(raw: DataFrame, path: str, genre: str = GENRE) -> DataFrame:
+def load_trusted_films(raw: DataFrame, path: str, genre: str = GENRE) -> dict[str, int]:
     """Write the trusted film table, replacing only the load dates present.
 
-    Returns the row counts before and after the genre filter, computed in the
-    same pass as the write with ``observe`` (the scan is a raw table, so the
-    observation does not block any pushdown).
+    Returns the row counts before and after the genre filter. They are
+    gathered with an ``Observation`` in the same pass as the write, so the
+    load reads its input once; the observation sits on the raw rows, below
+    the genre filter, which Spark still pushes into the scan.
     """
-    counted = raw.observe(
-        "trusted_films_counts",
+    counts = Observation("trusted_film_counts")
+    observed = raw.observe(
+        counts,
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.coalesce(F.col("genero").contains(genre), F.lit(False))).alias("genre_rows"),
     )
-    write_dated(trusted_films(counted, genre), path)
-    return raw.sparkSession.read.parquet(path)
+    write_dated(trusted_films(observed, genre), path)
+    return {k: int(v) for k, v in counts.get.items()}
 
 
 # ------------------------------------------------------------------ conformed
@@ -404,9 +406,16 @@ def run_trusted_load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trusted_movies(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Raw film lines to the trusted zone; returns the rows of the written table."""
+    """Raw film lines to the trusted zone; returns the rows of the written table.
+
+    The load's row counts before and after the genre filter are written as a
+    one-row report beside the table.
+    """
     lake = lake or run_dir(spark, "trusted_movies")
-    return load_trusted_films(_raw(spark, root), f"{lake}/trusted/filmes_csv")
+    path = f"{lake}/trusted/filmes_csv"
+    counts = load_trusted_films(_raw(spark, root), path)
+    spark.createDataFrame([counts]).write.mode("overwrite").parquet(f"{lake}/trusted/_load_reports/filmes_csv")
+    return spark.read.parquet(path)
 
 
 def run_refined_film_star(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

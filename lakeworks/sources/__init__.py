@@ -9,6 +9,7 @@ from lakeworks.sources.files import (
     read_table,
     with_file_path,
 )
+from lakeworks.sources.pages import read_pages
 from lakeworks.sources.sinks import (
     land_dated,
     snapshot,
@@ -25,6 +26,7 @@ __all__ = [
     "read_delimited",
     "read_json_records",
     "read_lines",
+    "read_pages",
     "read_table",
     "register_table",
     "snapshot",

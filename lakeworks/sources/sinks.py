@@ -28,9 +28,16 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def write_dated(df: DataFrame, path: str, partition: str = "dt") -> None:
-    """Write Parquet partitioned by load date, replacing only the dates present in ``df``."""
+    """Write Parquet partitioned by load date, replacing only the dates present in ``df``.
+
+    A rebalance on the partition column comes first: adaptive execution then
+    sizes the write tasks, splitting a large date over several tasks and
+    merging small ones, so each date gets a few well-sized files instead of
+    one small file from every input task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
