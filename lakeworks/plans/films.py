@@ -427,22 +427,19 @@ def run_refined_film_star(spark: SparkSession, root: str, lake: str | None = Non
     return spark.read.parquet(paths["fato_popularidade"])
 
 
+def register_lake(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    """Register the trusted film table (with its existing partitions) and the refined star by name."""
+    tables = {"filmes_csv": register_table(spark, "filmes_csv", f"{lake}/trusted/filmes_csv", partitioned=True)}
+    for name in STAR_TABLES:
+        tables[name] = register_table(spark, name, f"{lake}/refined/{name}", partitioned=False)
+    return tables
+
+
 def run_register_lake_tables(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Load trusted films, register the folder by name, and count rows per load date by name."""
+    """Load trusted films and the refined star, register them by name, and count trusted rows per load date by name."""
     lake = lake or run_dir(spark, "register_lake_tables")
     trusted_path = f"{lake}/trusted/filmes_csv"
     write_dated(trusted_films(_raw(spark, root)), trusted_path)
-    table = register_table(spark, "filmes_csv", trusted_path, partitioned=True)
-    return table.groupBy("dt").agg(F.count(F.lit(1)).alias("linhas"))
-
-
-def stage_counts_of_load(raw: DataFrame, genre: str = GENRE) -> DataFrame:
-    """Whole-load counts: input rows, rows of the genre, rows with a readable year."""
-    return stage_counts(
-        raw,
-        [
-            ("genre_rows", F.col("genero").contains(genre)),
-            ("typed_year_rows", year_date("anoLancamento").isNotNull()),
-        ],
-    )
-
+    build_refined_star(conform_films(read_table(spark, trusted_path)), f"{lake}/refined")
+    register_lake(spark, lake)
+    return spark.sql("SELECT dt, count(*) AS linhas FROM filmes_csv GROUP BY dt")

@@ -29,9 +29,13 @@ def test_dated_write_replaces_only_loaded_dates(spark, tmp_path):
 
 
 def test_registered_table_sees_existing_partitions(spark, sf0001, tmp_path):
-    out = films.run_register_lake_tables(spark, sf0001, str(tmp_path / "lake"))
+    lake = str(tmp_path / "lake")
+    out = films.run_register_lake_tables(spark, sf0001, lake)
     raw = spark.read.parquet(f"{sf0001}/movies_raw.parquet")
     assert out.agg(F.sum("linhas")).first()[0] == raw.filter(F.col("genero").contains("Romance")).count()
+    by_name = sorted(tuple(r) for r in spark.table("fato_popularidade").collect())
+    by_folder = sorted(tuple(r) for r in spark.read.parquet(f"{lake}/refined/fato_popularidade").collect())
+    assert by_name == by_folder
 
 
 def test_second_source_does_not_change_conformed(spark, sf0001):
