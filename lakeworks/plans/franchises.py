@@ -161,6 +161,13 @@ def name_mentions(
     return per_name.select(group, "nome", "mencoes", "filmes", (F.col("mencoes") / total).alias("share"))
 
 
+def genre_counts(recs: DataFrame, placeholder: str = "Não Disponível") -> DataFrame:
+    """Per (franchise, genre): distinct films listing the genre; null and placeholder genres left out."""
+    genres = recs.select("franquia", "id", F.explode(F.array_distinct("generos")).alias("genero"))
+    kept = genres.filter(F.col("genero").isNotNull() & (F.col("genero") != placeholder))
+    return kept.groupBy("franquia", "genero").agg(F.count_distinct("id").alias("filmes"))
+
+
 # ---------------------------------------------------------------- jobs on tables
 
 
@@ -180,6 +187,10 @@ def run_franchise_timeline(spark: SparkSession, root: str) -> DataFrame:
     return franchise_timeline(_records(spark, root))
 
 
+def run_franchise_genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    return genre_counts(_records(spark, root))
+
+
 def run_synopsis_name_mentions(spark: SparkSession, root: str) -> DataFrame:
     return name_mentions(_records(spark, root))
 

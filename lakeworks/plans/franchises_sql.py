@@ -57,3 +57,10 @@ SELECT id_imdb, titulo, CAST(try_strptime(data_lancamento, '%Y-%m-%d') AS DATE)
        CASE WHEN contains(titulo, 'Crepúsculo') THEN 'Crepúsculo' ELSE 'After' END AS franquia
 FROM detail_records
 """
+
+FRANCHISE_GENRE_COUNTS_SQL = f"""
+SELECT franquia, genero, count(DISTINCT id) AS filmes
+FROM (SELECT franquia, id, unnest(generos) AS genero FROM ({RECORDS_SQL}))
+WHERE genero IS NOT NULL AND genero <> 'Não Disponível'
+GROUP BY 1, 2
+"""

@@ -8,10 +8,10 @@ the shuffle by its values instead of landing in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.casting import year_date
+from lakeworks.functions.casting import try_long, year_date
 from lakeworks.functions.paths import path_date
 from lakeworks.operators.joins import lookup_by_name
 from lakeworks.operators.ranking import number_rows
@@ -151,6 +151,29 @@ def genre_ids(raw: DataFrame, genres: DataFrame) -> DataFrame:
     return lookup_by_name(used, "genre", genres, "name", "id", "genre_id").select("genre", "genre_id", "lines")
 
 
+def stale_vote_lines(raw: DataFrame) -> DataFrame:
+    """Per load date: lines, and lines whose vote count is below one the same film had on an earlier date.
+
+    Vote counts only grow, so a lower count under a later date is stale. The
+    lines are first counted per (film, date, votes), then the largest earlier
+    count of each film comes from a window over that film's dates; no window
+    ever holds a film's raw lines, so a film with a large share of all lines
+    costs no more than its number of distinct (date, votes) pairs.
+    """
+    votes = raw.select(path_date("source_path").alias("load_date"), "id", try_long("numeroVotos").alias("votes"))
+    per_value = votes.groupBy("id", "load_date", "votes").agg(F.count(F.lit(1)).alias("n"))
+    per_date = per_value.groupBy("id", "load_date").agg(F.max("votes").alias("date_max"))
+    earlier = Window.partitionBy("id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_date.select("id", "load_date", F.max("date_max").over(earlier).alias("prior_max"))
+    flagged = per_value.join(prior, ["id", "load_date"]).withColumn(
+        "stale", F.coalesce(F.col("votes") < F.col("prior_max"), F.lit(False))
+    )
+    return flagged.groupBy("load_date").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("stale"), F.col("n"))), F.lit(0)).cast("bigint").alias("stale_lines"),
+    )
+
+
 def with_load_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("load_date", path_date("source_path"))
 
@@ -181,6 +204,10 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_named(spark, root, "movies_raw")
 
 
+def run_stale_vote_lines(spark: SparkSession, root: str) -> DataFrame:
+    return stale_vote_lines(_raw(spark, root))
+
+
 def run_raw_load_dates(spark: SparkSession, root: str) -> DataFrame:
     return load_dates(_raw(spark, root))
 

@@ -74,3 +74,12 @@ SELECT id, tituloPrincipal, tituloOriginal, anoLancamento, tempoMinutos, genero,
        personagem, profissao, titulosMaisConhecidos, source_path, line_no, {_LOAD_DATE} AS load_date
 FROM movies_raw
 """
+
+STALE_VOTE_LINES_SQL = f"""
+WITH v AS (SELECT {_LOAD_DATE} AS load_date, id, try_cast(numeroVotos AS BIGINT) AS votes FROM movies_raw),
+d AS (SELECT id, load_date, max(votes) AS date_max FROM v GROUP BY 1, 2),
+p AS (SELECT id, load_date, max(date_max) OVER (PARTITION BY id ORDER BY load_date
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
+SELECT v.load_date, count(*) AS lines, count(*) FILTER (WHERE v.votes < p.prior_max) AS stale_lines
+FROM v JOIN p ON p.id = v.id AND p.load_date = v.load_date GROUP BY 1
+"""

@@ -21,6 +21,7 @@ CASES = [
     (raw_lines.run_known_title_frequencies, raw_lines_sql.KNOWN_TITLE_FREQUENCIES_SQL),
     (raw_lines.run_genre_id_lookup, raw_lines_sql.GENRE_ID_LOOKUP_SQL),
     (raw_lines.run_land_raw_movies, raw_lines_sql.LAND_RAW_MOVIES_SQL),
+    (raw_lines.run_stale_vote_lines, raw_lines_sql.STALE_VOTE_LINES_SQL),
 ]
 
 
