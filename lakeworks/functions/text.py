@@ -34,20 +34,26 @@ def space_tokens(c: ColumnOrName) -> Column:
     return F.split(col(c), " ", -1)
 
 
-def nfc_words(df: DataFrame, text: str, out: str = "word") -> DataFrame:
-    """One row per word of ``text`` after NFC normalization, other columns kept.
+def _strip_marks(s: str) -> str:
+    return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M"))
 
-    Words are maximal runs of letters in the NFC form of the text. Tokens are
-    first cut in the JVM as letters-with-marks; only those holding a combining
-    mark go through Python to be composed and cut again, which gives the same
-    words as normalizing the whole text first.
+
+def name_words(df: DataFrame, text: str, names: list[str], out: str = "word") -> DataFrame:
+    """Words of ``text``, after NFC normalization, that equal one of ``names`` ignoring case.
+
+    Words are maximal runs of letters in the NFC form of the text; other
+    columns are kept. Tokens are cut once in the JVM as letters with any
+    combining marks. Only candidate tokens, those containing a name with or
+    without its marks, are composed to NFC by the pandas UDF and cut again
+    into words, so Python sees a small share of the tokens and the result is
+    the same as normalizing every text first.
     """
     keep = [c for c in df.columns if c != text]
+    forms = {unicodedata.normalize("NFC", n).lower() for n in names} | {_strip_marks(n).lower() for n in names}
+    pattern = "|".join(rf"\Q{f}\E" for f in sorted(forms))
+    tok = F.col("_tok")
     coarse = df.select(*keep, F.explode(F.regexp_extract_all(F.col(text), F.lit(WORD_WITH_MARKS), 0)).alias("_tok"))
-    plain = coarse.filter(~F.col("_tok").rlike(MARK)).select(*keep, F.col("_tok").alias(out))
-    marked = (
-        coarse.filter(F.col("_tok").rlike(MARK))
-        .withColumn("_tok", nfc("_tok"))
-        .select(*keep, F.explode(F.regexp_extract_all(F.col("_tok"), F.lit(WORD), 0)).alias(out))
-    )
-    return plain.unionByName(marked)
+    candidates = coarse.filter(F.lower(tok).rlike(pattern) | F.lower(F.regexp_replace(tok, MARK, "")).rlike(pattern))
+    words = candidates.select(*keep, F.explode(F.regexp_extract_all(nfc(tok), F.lit(WORD), 0)).alias(out))
+    wanted = [unicodedata.normalize("NFC", n).lower() for n in names]
+    return words.filter(F.lower(F.col(out)).isin(wanted))

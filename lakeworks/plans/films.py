@@ -264,7 +264,8 @@ def top_actors_by_year(raw: DataFrame, years: tuple[int, int] = (2000, 2024), ge
 def films_with_year_mean(conformed: DataFrame, years: tuple[int, int] = (2019, 2024)) -> DataFrame:
     """Films of the years, each beside the mean votes of all films of its year."""
     lo, hi = years
-    films = conformed.filter(F.col("ano_lancamento_int").between(lo, hi))
+    # Both the films and their yearly means come from these rows: compute them once.
+    films = conformed.filter(F.col("ano_lancamento_int").between(lo, hi)).checkpoint(eager=True)
     means = films.groupBy("ano_lancamento_int").agg(F.avg("numero_votos").alias("media_ano"))
     return films.join(means, "ano_lancamento_int").select(
         "id", "titulo_original", "ano_lancamento_int", "numero_votos", "media_ano"
@@ -275,14 +276,23 @@ ERAS = [("1990-2000", 1990, 2000), ("2010-2020", 2010, 2020)]
 
 
 def best_and_worst_by_era(conformed: DataFrame, eras=ERAS, k: int = 10) -> DataFrame:
-    """The k highest and k lowest rated films of each era; ties by votes, id, year."""
+    """The k highest and k lowest rated films of each era; ties by votes, id, year.
+
+    The films of all eras are computed once and checkpointed to the shared
+    folder; each (era, side) is then a top-k over that small table, planned as
+    a ``TakeOrderedAndProject`` that keeps k rows per task.
+    """
+    in_any = None
+    for _, lo, hi in eras:
+        cond = F.col("ano_lancamento_int").between(lo, hi)
+        in_any = cond if in_any is None else in_any | cond
+    films = conformed.filter(in_any).checkpoint(eager=True)
     parts = []
     for name, lo, hi in eras:
-        in_era = conformed.filter(F.col("ano_lancamento_int").between(lo, hi)).withColumn("era", F.lit(name))
+        in_era = films.filter(F.col("ano_lancamento_int").between(lo, hi))
         for side, asc in (("best", False), ("worst", True)):
             order = [("nota_media", asc), ("numero_votos", False), ("id", True), ("ano_lancamento_int", True)]
-            ranked = top_k_per_group(in_era, ["era"], k, order).withColumn("side", F.lit(side))
-            parts.append(ranked)
+            parts.append(top_k(in_era, k, order).withColumn("era", F.lit(name)).withColumn("side", F.lit(side)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,6 +9,7 @@ reducer receives a whole franchise. Money is summed as exact decimals.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from lakeworks.functions.casting import iso_date
 from lakeworks.functions.collections import join_list
 from lakeworks.functions.labels import franchise
 from lakeworks.functions.paths import path_date
-from lakeworks.functions.text import nfc_words
+from lakeworks.functions.text import name_words
 from lakeworks.operators.aggregates import exact_mean, pick_one
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.sinks import write_dated, write_tables
@@ -146,12 +147,12 @@ def name_mentions(
     """Whole-word, case-insensitive mentions of ``names`` in NFC-normalized text.
 
     Words are maximal runs of letters. The names list is a parameter of a few
-    entries, so it is broadcast to the word stream. Shares are of all
+    entries, so it is broadcast to the matched words. Shares are of all
     mentions of the names within the group.
     """
     spark = recs.sparkSession
-    wanted = spark.createDataFrame([(n, n.lower()) for n in names], "nome string, _low string")
-    words = nfc_words(recs.select(group, "id", text), text, "word")
+    wanted = spark.createDataFrame([(n, unicodedata.normalize("NFC", n).lower()) for n in names], "nome string, _low string")
+    words = name_words(recs.select(group, "id", text), text, list(names), "word")
     hits = words.join(F.broadcast(wanted), F.lower(F.col("word")) == F.col("_low"))
     per_name = hits.groupBy(group, "nome").agg(
         F.count(F.lit(1)).alias("mencoes"), F.count_distinct("id").alias("filmes")

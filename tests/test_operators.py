@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.hashing import uniform, with_uniform_int
 from lakeworks.functions.labels import film_generation, pandemic_period, people_generation
 from lakeworks.functions.paths import path_date
-from lakeworks.functions.text import nfc_words
+from lakeworks.functions.text import name_words
 from lakeworks.operators.aggregates import arg_max, dedup_by_key, pick_one, word_count
 from lakeworks.operators.filters import filter_any_of, split_complete
 from lakeworks.operators.joins import key_violations, lookup_with_fallback, merge_sources
@@ -148,8 +148,9 @@ def test_word_count_keeps_empty_tokens(spark):
     assert {r.word: r.n for r in word_count(df, "s").collect()} == {"a": 1, "b": 1, "": 3}
 
 
-def test_nfc_words_joins_decomposed_letters(spark):
-    # Made-up synopsis with a decomposed accent (NFD) and a longer word.
-    df = spark.createDataFrame([("Verão e amores, VERÃO!",)], "s string")
-    words = [r.word for r in nfc_words(df, "s").collect()]
-    assert sorted(words) == sorted(["Verão", "e", "amores", "VERÃO"])
+def test_name_words_compose_decomposed_letters(spark):
+    # Made-up synopses: decomposed accents (NFD), a longer word, and a name glued to a mark that does not compose.
+    rows = [("Vera\u0303o e amores, VERA\u0303O!",), ("Amor\u0360x amor Amores",), ("Sem nomes aqui",)]
+    df = spark.createDataFrame(rows, "s string")
+    words = [r.word for r in name_words(df, "s", ["Amor", "Verão"]).collect()]
+    assert sorted(words) == sorted(["Verão", "VERÃO", "Amor", "amor"])
