@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeworks.plans import films, films_sql
 from tests.oracle import assert_same_rows, duck

@@ -12,7 +12,7 @@ from lakeworks.functions.hashing import uniform, with_uniform_int
 from lakeworks.functions.labels import film_generation, pandemic_period, people_generation
 from lakeworks.functions.paths import path_date
 from lakeworks.functions.text import name_words
-from lakeworks.operators.aggregates import arg_max, dedup_by_key, pick_one, word_count
+from lakeworks.operators.aggregates import arg_max, dedup_by_key, first_last, frequencies, pick_one, stage_counts, word_count
 from lakeworks.operators.filters import filter_any_of, split_complete
 from lakeworks.operators.joins import key_violations, lookup_with_fallback, merge_sources
 from lakeworks.operators.ranking import number_rows, top_k
@@ -154,3 +154,22 @@ def test_name_words_compose_decomposed_letters(spark):
     df = spark.createDataFrame(rows, "s string")
     words = [r.word for r in name_words(df, "s", ["Amor", "Verão"]).collect()]
     assert sorted(words) == sorted(["Verão", "VERÃO", "Amor", "amor"])
+
+
+def test_stage_counts_in_one_pass(spark):
+    df = spark.createDataFrame([("Drama,Romance", "2001"), ("Drama", "1999"), (None, "x"), ("Romance", "n/a")], "g string, y string")
+    row = stage_counts(df, [("genre", F.col("g").contains("Romance")), ("year", F.col("y").try_cast("int").isNotNull())]).first()
+    assert (row.input, row.genre, row.year) == (4, 2, 1)
+
+
+def test_first_last_by_position_not_by_value(spark):
+    # Made-up sales: the last record by position is not the latest date.
+    df = spark.createDataFrame([(1, "2023-01-05"), (2, "2023-03-27"), (3, "2023-01-31")], "id int, d string")
+    row = first_last(df, "d", "id").first()
+    assert (row.first_d, row.last_d) == ("2023-01-05", "2023-01-31")
+
+
+def test_frequencies_share(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "c string")
+    out = {r.c: (r.rows, r.share) for r in frequencies(df, ["c"], share=True).collect()}
+    assert out == {"a": (2, 0.5), "b": (1, 0.25), None: (1, 0.25)}
