@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.functions.hashing import uniform
 from lakeworks.session import shared_dir
 
 # A sort key: (column name, ascending).
@@ -55,43 +56,56 @@ def top_k_per_group(
     return df.withColumn(rank, fn.over(w)).filter(F.col(rank) <= k)
 
 
-def number_rows(df: DataFrame, order: Sequence[SortKey], name: str = "n", partitions: int | None = None) -> DataFrame:
-    """Number all rows from 1 by ``order`` with no gaps or repeats (give a total order).
-
-    The table is range-partitioned on the sort keys and sorted in each
-    partition; each row takes its place in its partition plus the row count of
-    the partitions before it. The counts table has one row per partition, so
-    it is broadcast. The sorted table is checkpointed to the shared folder so
-    both uses see the same partitioning.
+def number_rows(
+    df: DataFrame,
+    order: Sequence[SortKey],
+    name: str = "n",
+    by: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows from 1 by ``order``, over the whole table or within each ``by`` group,
+    with no gaps or repeats (give a total order).
+
+    The table is range-partitioned on (``by``, ``order``) and sorted in each
+    partition, so a large group spans several partitions instead of filling
+    one task. Each row takes its place among its group's rows in its
+    partition, plus the count of that group's rows in earlier partitions.
+    The counts table has one row per (partition, group) present; without
+    groups it has one row per partition and is broadcast. The sorted table is
+    checkpointed to the shared folder so both uses see the same partitioning.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or spark.sparkContext.defaultParallelism
+    keys = [F.col(b).asc_nulls_first() for b in by] + sort_cols(order)
     ranged = (
-        df.repartitionByRange(n, *sort_cols(order))
-        .sortWithinPartitions(*sort_cols(order))
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    with_part = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    part = ranged.withColumn("_part", F.shiftright("_mid", 33))
+    # Within a partition a group's rows are contiguous, so a row's place in its
+    # group is its distance from the group's first row there.
+    counts = part.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_part").alias("_opart"),
+        *[F.col(b).alias(f"_o_{b}") for b in by],
+        "_first",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
     )
-    counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    return (
-        with_part.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-        .drop("_mid", "_part", "_pos", "_offset")
+    cond = F.col("_part") == F.col("_opart")
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_o_{b}"))
+    joined = part.join(offsets if by else F.broadcast(offsets), cond)
+    return joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
+        "_mid", "_part", "_opart", "_first", "_offset", *[f"_o_{b}" for b in by]
     )
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int, draw: str | None = None, u: str = "u") -> DataFrame:
     """A reproducible uniform sample of ``n`` rows: the smallest draws ``u`` of the key, ties by key."""
-    from lakeworks.functions.hashing import uniform
-
     return (
         df.withColumn(u, uniform(seed, draw or key, key))
         .orderBy(F.col(u).asc(), F.col(key).asc())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.casting import iso_date
 from lakeworks.functions.collections import join_list
-from lakeworks.functions.labels import franchise
+from lakeworks.functions.labels import FRANCHISE_DEFAULT, FRANCHISE_RULES, franchise, label_by_contains
 from lakeworks.functions.paths import path_date
 from lakeworks.functions.text import name_words
 from lakeworks.operators.aggregates import exact_mean, pick_one
@@ -74,8 +74,14 @@ def trusted_details(raw: DataFrame, path_col: str = "source_path") -> DataFrame:
     )
 
 
-def franchise_films(details: DataFrame) -> DataFrame:
-    """Refined franchise film rows: lists flattened to text, whole-number money, a franchise label."""
+def franchise_films(
+    details: DataFrame, rules: Sequence[tuple[str, str]] = FRANCHISE_RULES, default: str = FRANCHISE_DEFAULT
+) -> DataFrame:
+    """Refined franchise film rows: lists flattened to text, whole-number money, a franchise label.
+
+    The label is that of the first ``(text, label)`` rule whose text the title
+    contains (case-sensitive); other titles, null ones too, take ``default``.
+    """
     return details.select(
         "id_imdb",
         "titulo",
@@ -86,7 +92,7 @@ def franchise_films(details: DataFrame) -> DataFrame:
         join_list("pais_producao").alias("pais_producao"),
         "sinopse",
         join_list("generos").alias("generos"),
-        franchise("titulo").alias("franquia"),
+        label_by_contains("titulo", rules, default).alias("franquia"),
     )
 
 

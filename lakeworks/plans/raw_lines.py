@@ -18,7 +18,7 @@ from lakeworks.operators.ranking import number_rows
 from lakeworks.plans.films import MISSING_NAME, RAW_FIELDS
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.files import file_manifest, read_delimited
-from lakeworks.sources.sinks import land_dated
+from lakeworks.sources.sinks import land_raw
 
 # Values that stand for a missing value once trimmed.
 PLACEHOLDERS = ["", "\\N", "n/a"]
@@ -188,7 +188,7 @@ def land_raw_movies(raw: DataFrame, root: str) -> list[str]:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    return land_dated(with_load_date(raw).select(*LANDED_COLUMNS, "load_date"), root, "movies", "load_date", "csv", opts)
+    return land_raw(with_load_date(raw).select(*LANDED_COLUMNS, "load_date"), root, "movies", "load_date", "csv", opts)
 
 
 def read_landed_movies(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lakeworks.sources.files import (
 )
 from lakeworks.sources.pages import read_pages
 from lakeworks.sources.sinks import (
-    land_dated,
+    land_raw,
     snapshot,
     write_dated,
     write_delimited,
@@ -22,7 +22,7 @@ from lakeworks.sources.sinks import (
 
 __all__ = [
     "file_manifest",
-    "land_dated",
+    "land_raw",
     "read_delimited",
     "read_json_records",
     "read_lines",

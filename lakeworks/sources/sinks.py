@@ -94,7 +94,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def land_dated(
+def land_raw(
     df: DataFrame,
     root: str,
     dataset: str,

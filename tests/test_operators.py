@@ -51,6 +51,22 @@ def test_number_rows_is_gapless_and_ordered(spark):
     assert [(r.c, r.key) for r in by_n] == sorted(((r.c, r.key) for r in out), key=lambda x: (-x[0], x[1]))
 
 
+def test_number_rows_within_groups_spanning_partitions(spark):
+    # One group holds most rows and spans several partitions; a null group is numbered too.
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 2500, F.lit("hot")).when(F.col("id") < 2900, F.lit("b")).alias("g"),
+        (F.col("id") * 7 % 3000).alias("v"),
+    )
+    out = number_rows(df, [("v", True)], "n", by=["g"], partitions=6).collect()
+    groups = {}
+    for r in out:
+        groups.setdefault(r.g, []).append((r.v, r.n))
+    for rows in groups.values():
+        rows.sort()
+        assert [n for _, n in rows] == list(range(1, len(rows) + 1))
+    assert {g: len(v) for g, v in groups.items()} == {"hot": 2500, "b": 400, None: 100}
+
+
 def test_top_k_ranks(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(10)], "id int, v int")
     assert [(r.rank, r.id) for r in top_k(df, 3, [("v", False), ("id", True)]).collect()] == [(1, 2), (2, 5), (3, 8)]
