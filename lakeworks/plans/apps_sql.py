@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the app-store profile."""
+"""DuckDB SQL for the app-store profile."""
 
 CLEAN_APPS_SQL = """
 SELECT app, category, rating,

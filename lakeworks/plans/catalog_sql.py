@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the detail catalog queries."""
+"""DuckDB SQL for the detail catalog queries."""
 
 WANTED_FILM_RESOLUTION_SQL = """
 WITH w AS (SELECT id AS wanted_id, title AS wanted_title, count(*) AS requests FROM wanted_films GROUP BY 1, 2),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing feed queries."""
+"""DuckDB SQL for the listing feed queries."""
 
 FEED_RECORDS_SQL = """
 WITH p AS (SELECT * FROM feed_pages QUALIFY fetched_at = min(fetched_at) OVER (PARTITION BY page_no))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the film queries, over views named after the tables.
+"""DuckDB SQL for the film queries, over views named after the tables.
 
 Used by the tests to check the Spark plans against an independent engine. A
 bare four-digit year reads as 1 January of that year, as in Spark's cast.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the franchise questions and the detail zones."""
+"""DuckDB SQL for the franchise questions and the detail zones."""
 
 RECORDS_SQL = """
 SELECT *, CASE WHEN contains(titulo, 'Crepúsculo') THEN 'Crepúsculo' ELSE 'After' END AS franquia

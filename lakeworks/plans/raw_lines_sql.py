@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-line profiles."""
+"""DuckDB SQL for the raw-line profiles."""
 
 _LOAD_DATE = "CAST(strptime(regexp_extract(source_path, '[0-9]{4}/[0-9]{2}/[0-9]{2}'), '%Y/%m/%d') AS DATE)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rental star."""
+"""DuckDB SQL for the rental star."""
 
 RENTAL_CUSTOMER_DIMENSION_SQL = """
 SELECT DISTINCT idCliente, nomeCliente, cidadeCliente, estadoCliente, paisCliente FROM rental_rows

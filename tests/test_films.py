@@ -1,4 +1,4 @@
-"""Film pipeline against reference SQL, plus its edge cases on invented rows."""
+"""Film pipeline against DuckDB SQL, plus its edge cases on invented rows."""
 
 from __future__ import annotations
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duck(root), sql)
