@@ -76,8 +76,11 @@ def best_n_mean(grades: DataFrame, student: str = "student", grade: str = "grade
     """
     best = top_k_per_group(grades.filter(F.col(grade).isNotNull()), [student], n, [(grade, False)], rank="_r")
     listed = best.groupBy(student).agg(F.sort_array(F.collect_list(F.col(grade).cast("double")), asc=False).alias("best"))
-    total = F.aggregate("best", F.lit(0.0), lambda acc, x: acc + x)
-    return listed.select(student, "best", F.round(total / n, 2).alias("media"))
+    # Summed and divided as decimals, so a mean such as 2.675 rounds up as written.
+    total = F.aggregate(
+        "best", F.lit(0).cast("decimal(38,10)"), lambda acc, x: (acc + x.cast("decimal(38,10)")).cast("decimal(38,10)")
+    )
+    return listed.select(student, "best", F.round(total / F.lit(n), 2).cast("double").alias("media"))
 
 
 # ------------------------------------------------------------------ CSV query
