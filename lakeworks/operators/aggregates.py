@@ -99,13 +99,15 @@ def group_max(df: DataFrame, keys: Sequence[str], column: str, name: str | None
 def frequencies(df: DataFrame, keys: Sequence[str], share: bool = False, count_as: str = "rows") -> DataFrame:
     """Row count per key, optionally with the share of all rows.
 
-    The total is a one-row aggregate cross-joined to the counts, a broadcast of
-    a single row.
+    For shares the counts are checkpointed to the shared folder, so the input
+    is aggregated once; the total is a one-row sum over the counts,
+    cross-joined as a broadcast of that single row.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
     if not share:
         return counts
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum(count_as).alias("_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         *keys, count_as, (F.col(count_as) / F.col("_total")).alias("share")
     )

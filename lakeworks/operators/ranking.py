@@ -73,10 +73,11 @@ def number_rows(
     The counts table has one row per (partition, group) present; without
     groups it has one row per partition and is broadcast. The sorted table is
     checkpointed to the shared folder so both uses see the same partitioning.
+    The number of range partitions defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in by] + sort_cols(order)
     ranged = (
         df.repartitionByRange(n, *keys)
