@@ -86,7 +86,7 @@ def best_n_mean(grades: DataFrame, student: str = "student", grade: str = "grade
 # ------------------------------------------------------------------ CSV query
 
 
-def query_csv(spark: SparkSession, path: str, sql: str, view: str = "s3object", schema: str | None = None) -> DataFrame:
+def query_csv(spark: SparkSession, path: str, sql: str, view: str = "csv_source", schema: str | None = None) -> DataFrame:
     """Run filter-and-limit SQL straight over a headed CSV file exposed as ``view``.
 
     Values are read as text (or typed by ``schema``) and the SQL is planned
