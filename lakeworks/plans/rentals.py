@@ -42,12 +42,13 @@ def normalize_rentals(flat: DataFrame) -> dict[str, DataFrame]:
 
 
 def rental_fact(rentals: DataFrame, cars: DataFrame) -> DataFrame:
-    """Distinct rentals with the fuel key taken from every car row of the rented car."""
-    return (
-        rentals.join(cars.select("idCarro", "idCombustivel"), "idCarro", "left")
-        .select(*FACT_COLUMNS)
-        .distinct()
-    )
+    """Rentals joined to every car row of the rented car, taking the fuel key from the car.
+
+    ``rentals`` and ``cars`` are the distinct entity tables. A car recorded
+    with two fuels, or twice with different attributes, gives a fact row per
+    car row; a rental whose car has no row keeps a null fuel key.
+    """
+    return rentals.join(cars.select("idCarro", "idCombustivel"), "idCarro", "left").select(*FACT_COLUMNS)
 
 
 def rental_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
