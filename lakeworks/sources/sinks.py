@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.paths import date_folder
 from lakeworks.session import run_dir
 
 
@@ -106,27 +105,26 @@ def land_raw(
 ) -> list[str]:
     """Land rows in the raw zone under ``root/dataset/yyyy/MM/dd/`` by their date.
 
-    One job writes all rows partitioned by date to a staging folder of this
-    run; then each date present replaces its dated folder with a copy of its
-    staged partition (a rerun replaces, never appends). Only the staging
-    folder made here is removed afterwards. Returns the dated folders written.
+    One job stages all rows as Parquet partitioned by date in a folder of this
+    run; then each date present replaces its dated folder with its staged
+    partition written in ``fmt`` (a rerun replaces, never appends). Only the
+    staging folder made here is removed afterwards. Returns the dated folders
+    written.
     """
     spark = df.sparkSession
     staging = run_dir(spark, "land")
     opts = dict(options or {})
     if max_records:
         opts["maxRecordsPerFile"] = max_records
-    keyed = df.withColumn("_day", date_folder(F.col(date_col)).cast("string")).withColumn(
-        "_day", F.regexp_replace("_day", "/", "-")
-    )
-    keyed.drop(date_col).write.mode("overwrite").options(**opts).partitionBy("_day").format(fmt).save(staging)
+    keyed = df.withColumn("_day", F.date_format(F.col(date_col), "yyyy-MM-dd")).drop(date_col)
+    keyed.write.mode("overwrite").partitionBy("_day").parquet(staging)
     fs, base = _hadoop_fs(spark, staging)
     days = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory())
-    schema = keyed.drop(date_col, "_day").schema
+    schema = keyed.drop("_day").schema
 
     def replace(day_dir: str) -> str:
         target = f"{root.rstrip('/')}/{dataset}/{day_dir.split('=', 1)[1].replace('-', '/')}"
-        staged = spark.read.format(fmt).options(**_read_options(fmt, opts)).schema(schema).load(f"{staging}/{day_dir}")
+        staged = spark.read.schema(schema).parquet(f"{staging}/{day_dir}")
         staged.write.mode("overwrite").options(**opts).format(fmt).save(target)
         return target
 
@@ -136,21 +134,3 @@ def land_raw(
         written = list(pool.map(replace, days))
     fs.delete(base, True)
     return written
-
-
-def _read_options(fmt: str, opts: Mapping[str, object]) -> dict:
-    if fmt != "csv":
-        return {}
-    from lakeworks.sources.files import NULL_MARK_ON_READ
-
-    keep = {k: v for k, v in opts.items() if k in ("sep", "header", "quote", "escape")}
-    keep.update(
-        {
-            "multiLine": True,
-            "nullValue": NULL_MARK_ON_READ,
-            "emptyValue": "",
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-        }
-    )
-    return keep
