@@ -23,6 +23,7 @@ from lakeworks.operators.ranking import sample_rows
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.sinks import write_json_chunks, write_tables
 
+# Text that stands for an unknown money value, and the genre list of a film without genres.
 NOT_AVAILABLE = "Não Disponível"
 
 # Field checks of a resolved detail record, in report order.

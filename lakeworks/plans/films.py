@@ -27,6 +27,7 @@ from lakeworks.sources.catalog import register_table
 from lakeworks.sources.files import read_table
 from lakeworks.sources.sinks import write_dated, write_tables
 
+# The genre the film lake is built for.
 GENRE = "Romance"
 
 # The twelve text fields of a raw film line, in file order.
@@ -45,6 +46,7 @@ RAW_FIELDS = [
     "titulosMaisConhecidos",
 ]
 
+# The raw files' marker for a missing person name.
 MISSING_NAME = "\\N"
 
 

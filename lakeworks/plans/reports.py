@@ -97,6 +97,7 @@ def query_csv(spark: SparkSession, path: str, sql: str, view: str = "csv_source"
 
 # ------------------------------------------------------------------ people
 
+# Countries a person may be given, in draw order.
 COUNTRIES = [
     "Brasil",
     "Argentina",
@@ -114,6 +115,7 @@ COUNTRIES = [
 ]
 # Schooling levels and their weights.
 SCHOOLING = [("Fundamental", 0.33), ("Médio", 0.4422), ("Superior", 0.2278)]
+# First and last birth year a person may be given.
 BIRTH_YEARS = (1945, 2010)
 
 
