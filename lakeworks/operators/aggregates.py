@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
+from lakeworks.session import materialize
+
 # A sort key: (column name, ascending).
 SortKey = tuple[str, bool]
 
@@ -106,7 +108,7 @@ def frequencies(df: DataFrame, keys: Sequence[str], share: bool = False, count_a
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
     if not share:
         return counts
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts)
     total = counts.agg(F.sum(count_as).alias("_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         *keys, count_as, (F.col(count_as) / F.col("_total")).alias("share")

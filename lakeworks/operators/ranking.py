@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.hashing import uniform
-from lakeworks.session import shared_dir
+from lakeworks.session import materialize
 
 # A sort key: (column name, ascending).
 SortKey = tuple[str, bool]
@@ -76,14 +76,10 @@ def number_rows(
     The number of range partitions defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in by] + sort_cols(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     )
     part = ranged.withColumn("_part", F.shiftright("_mid", 33))
     # Within a partition a group's rows are contiguous, so a row's place in its

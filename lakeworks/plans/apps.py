@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.aggregates import frequencies, group_max, group_sum, pick_one
 from lakeworks.operators.ranking import top_k
-from lakeworks.session import read_named, run_dir
+from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.sinks import write_tables
 
 TEXT_COLUMNS = ["app", "category", "rating", "reviews", "installs", "price", "content_rating", "last_updated"]
@@ -75,7 +75,7 @@ def category_count(clean: DataFrame, category: str = "EDUCATION") -> DataFrame:
 def app_store_profile(listing: DataFrame, root: str) -> DataFrame:
     """Clean the listing once (checkpointed to the shared folder), write the seven
     summaries under ``root`` and return the clean rows."""
-    clean = clean_apps(listing).checkpoint(eager=True)
+    clean = materialize(clean_apps(listing))
     write_tables(
         {
             "top_installs": top_installs(clean),

@@ -20,7 +20,7 @@ from lakeworks.operators.aggregates import word_count
 from lakeworks.operators.filters import missing_fields
 from lakeworks.operators.joins import lookup_with_fallback
 from lakeworks.operators.ranking import sample_rows
-from lakeworks.session import read_named, run_dir
+from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.sinks import write_json_chunks, write_tables
 
 # Text that stands for an unknown money value, and the genre list of a film without genres.
@@ -112,7 +112,7 @@ def extract_franchise_details(wanted: DataFrame, catalog: DataFrame, raw_root: s
     incomplete records, with their failing fields, go to reports beside it.
     Returns the complete records as written.
     """
-    details = extract_details(wanted, catalog).checkpoint(eager=True)
+    details = materialize(extract_details(wanted, catalog))
     day = datetime.date.fromisoformat(load_date).strftime("%Y/%m/%d")
     complete = details.filter(F.size("missing") == 0).drop("missing")
     write_json_chunks(complete, f"{raw_root.rstrip('/')}/{day}", max_records=100)

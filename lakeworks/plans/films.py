@@ -22,7 +22,7 @@ from lakeworks.operators.aggregates import exact_mean, pick_one
 from lakeworks.operators.filters import filter_contains
 from lakeworks.operators.joins import merge_sources
 from lakeworks.operators.ranking import top_k, top_k_per_group
-from lakeworks.session import read_named, run_dir
+from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.catalog import register_table
 from lakeworks.sources.files import read_table
 from lakeworks.sources.sinks import write_dated, write_tables
@@ -223,7 +223,7 @@ def build_refined_star(conformed: DataFrame, root: str) -> dict[str, str]:
     The conformed table feeds all four writes, so it is checkpointed once to
     the shared folder instead of being recomputed from the raw lines per write.
     """
-    shared = conformed.checkpoint(eager=True)
+    shared = materialize(conformed)
     return write_tables(
         {
             "dim_filme": dim_film(shared),
@@ -267,7 +267,7 @@ def films_with_year_mean(conformed: DataFrame, years: tuple[int, int] = (2019, 2
     """Films of the years, each beside the mean votes of all films of its year."""
     lo, hi = years
     # Both the films and their yearly means come from these rows: compute them once.
-    films = conformed.filter(F.col("ano_lancamento_int").between(lo, hi)).checkpoint(eager=True)
+    films = materialize(conformed.filter(F.col("ano_lancamento_int").between(lo, hi)))
     means = films.groupBy("ano_lancamento_int").agg(F.avg("numero_votos").alias("media_ano"))
     return films.join(means, "ano_lancamento_int").select(
         "id", "titulo_original", "ano_lancamento_int", "numero_votos", "media_ano"
@@ -288,7 +288,7 @@ def best_and_worst_by_era(conformed: DataFrame, eras=ERAS, k: int = 10) -> DataF
     for _, lo, hi in eras:
         cond = F.col("ano_lancamento_int").between(lo, hi)
         in_any = cond if in_any is None else in_any | cond
-    films = conformed.filter(in_any).checkpoint(eager=True)
+    films = materialize(conformed.filter(in_any))
     parts = []
     for name, lo, hi in eras:
         in_era = films.filter(F.col("ano_lancamento_int").between(lo, hi))

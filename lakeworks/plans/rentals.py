@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import key_violations, orphan_keys
-from lakeworks.session import read_named, run_dir
+from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.sinks import write_tables
 
 ENTITIES = {
@@ -79,7 +79,7 @@ def build_rental_star(flat: DataFrame, root: str) -> DataFrame:
     The distinct rental records are checkpointed once to the shared folder and
     feed every table. Returns the written fact.
     """
-    base = flat.select(*sorted({c for cols in ENTITIES.values() for c in cols})).distinct().checkpoint(eager=True)
+    base = materialize(flat.select(*sorted({c for cols in ENTITIES.values() for c in cols})).distinct())
     tables = normalize_rentals(base)
     paths = write_tables(
         {

@@ -13,20 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    ``spark.checkpoint.dir`` is used when set (or the checkpoint folder already
+    given to the SparkContext). Without either, a folder under the session's
+    warehouse location is used, since that location is shared storage too.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and intermediate tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        path = f"{warehouse.rstrip('/')}/_lakeworks_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table feeds several outputs: it is computed
+    once, and its lineage is cut, so a lost executor costs a re-read of the
+    checkpoint rather than a recomputation from the raw inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/lakeworks/{job}/{uuid.uuid4().hex}"
