@@ -57,10 +57,37 @@ def rental_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def rental_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Null or repeated primary keys of the normalized tables."""
+    """Null or repeated primary keys of already normalized tables."""
     return key_violations({name: (tables[name], pk) for name, pk in PRIMARY_KEYS.items()})
 
 
+def flat_key_violations(flat: DataFrame) -> DataFrame:
+    """Null or repeated primary keys of the entities held in flat rental records, in one pass.
+
+    Each record contributes one (table, key, entity row) tuple per entity,
+    the entity row being its columns as JSON text, so a single scan, one
+    distinct and one count cover all five tables.
+    """
+    tuples = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("tabela"),
+                F.col(PRIMARY_KEYS[name]).cast("bigint").alias("chave"),
+                F.to_json(F.struct(*cols)).alias("linha"),
+            )
+            for name, cols in ENTITIES.items()
+        ]
+    )
+    rows = flat.select(F.explode(tuples).alias("t")).select("t.*").distinct()
+    counted = rows.groupBy("tabela", "chave").agg(F.count(F.lit(1)).alias("linhas"))
+    return counted.filter(F.col("chave").isNull() | (F.col("linhas") > 1)).select(
+        "tabela",
+        "chave",
+        F.when(F.col("chave").isNull(), "null").otherwise("repeated").alias("problema"),
+        "linhas",
+    )
+
+
 def rental_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Rentals whose customer, car or seller key has no row in its table."""
     parts = []
@@ -128,7 +155,7 @@ def run_rental_car_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rental_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return rental_key_violations(normalize_rentals(_flat(spark, root)))
+    return flat_key_violations(_flat(spark, root))
 
 
 def run_rental_totals_by_seller(spark: SparkSession, root: str) -> DataFrame:

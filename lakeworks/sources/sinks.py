@@ -117,7 +117,9 @@ def land_raw(
     if max_records:
         opts["maxRecordsPerFile"] = max_records
     keyed = df.withColumn("_day", F.date_format(F.col(date_col), "yyyy-MM-dd")).drop(date_col)
-    keyed.write.mode("overwrite").partitionBy("_day").parquet(staging)
+    # Rebalanced on the date first, so each date is staged as a few sized files
+    # rather than one small file from every input task.
+    keyed.hint("rebalance", "_day").write.mode("overwrite").partitionBy("_day").parquet(staging)
     fs, base = _hadoop_fs(spark, staging)
     days = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory())
     schema = keyed.drop("_day").schema
