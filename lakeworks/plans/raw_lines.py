@@ -162,11 +162,10 @@ def stale_vote_lines(raw: DataFrame) -> DataFrame:
     """
     votes = raw.select(path_date("source_path").alias("load_date"), "id", try_long("numeroVotos").alias("votes"))
     per_value = votes.groupBy("id", "load_date", "votes").agg(F.count(F.lit(1)).alias("n"))
-    per_date = per_value.groupBy("id", "load_date").agg(F.max("votes").alias("date_max"))
-    earlier = Window.partitionBy("id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_date.select("id", "load_date", F.max("date_max").over(earlier).alias("prior_max"))
-    flagged = per_value.join(prior, ["id", "load_date"]).withColumn(
-        "stale", F.coalesce(F.col("votes") < F.col("prior_max"), F.lit(False))
+    # Every (date, votes) pair of the same film on strictly earlier dates.
+    earlier = Window.partitionBy("id").orderBy(F.unix_date("load_date")).rangeBetween(Window.unboundedPreceding, -1)
+    flagged = per_value.withColumn(
+        "stale", F.coalesce(F.col("votes") < F.max("votes").over(earlier), F.lit(False))
     )
     return flagged.groupBy("load_date").agg(
         F.sum("n").cast("bigint").alias("lines"),

@@ -15,6 +15,7 @@ from lakeworks.functions.labels import people_generation
 from lakeworks.operators.aggregates import arg_max
 from lakeworks.operators.ranking import number_rows, top_k, top_k_per_group
 from lakeworks.operators.sets import consolidate
+from lakeworks.session import materialize
 from lakeworks.sources.catalog import sql_over
 from lakeworks.sources.files import read_delimited
 from lakeworks.sources.sinks import snapshot, write_delimited
@@ -226,6 +227,8 @@ def actor_statistics(actors: DataFrame) -> DataFrame:
             F.col(value).cast("double").alias("value") if isinstance(value, str) else value.cast("double").alias("value"),
         )
 
+    # Five answers read the same rows: compute them once.
+    actors = materialize(actors)
     most = arg_max(actors, "Number_of_Movies", ["Actor"], [("Actor", True)])
     mean = actors.agg(F.coalesce(F.avg("Gross"), F.lit(0.0)).alias("mean_gross"))
     best_avg = arg_max(actors, "Average_per_Movie", ["Actor"], [("Actor", True)])
