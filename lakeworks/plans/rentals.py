@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import key_violations, orphan_keys
+from lakeworks.operators.ranking import top_k
 from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.sinks import write_tables
 
@@ -135,6 +136,32 @@ def totals_by_seller(flat: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_month(flat: DataFrame) -> DataFrame:
+    """Rentals, rental days and revenue per calendar month of the rental date (undated rentals left out)."""
+    rentals = flat.select("idLocacao", "dataLocacao", "qtdDiaria", "vlrDiaria").distinct()
+    dated = rentals.withColumn("mes", F.date_format(F.try_to_date("dataLocacao", "yyyy-MM-dd"), "yyyy-MM"))
+    return dated.filter(F.col("mes").isNotNull()).groupBy("mes").agg(
+        F.count_distinct("idLocacao").alias("locacoes"),
+        F.sum("qtdDiaria").cast("bigint").alias("diarias"),
+        F.sum(F.col("qtdDiaria").cast("bigint") * F.col("vlrDiaria")).cast("bigint").alias("receita"),
+    )
+
+
+def top_customers(flat: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers with the most distinct rentals, ties by smaller customer id.
+
+    A few customers hold most rentals; counting is a partial aggregate, so
+    their rows are combined in each task before the shuffle, and the top-k
+    keeps k rows per task.
+    """
+    per_customer = flat.select("idCliente", "idLocacao").distinct().groupBy("idCliente").agg(
+        F.count(F.lit(1)).alias("locacoes")
+    )
+    return top_k(per_customer, k, [("locacoes", False), ("idCliente", True)]).select(
+        F.col("rank").cast("int"), "idCliente", "locacoes"
+    )
+
+
 # ---------------------------------------------------------------- jobs on tables
 
 
@@ -158,5 +185,13 @@ def run_rental_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return flat_key_violations(_flat(spark, root))
 
 
+def run_rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_by_month(_flat(spark, root))
+
+
+def run_top_customers_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return top_customers(_flat(spark, root))
+
+
 def run_rental_totals_by_seller(spark: SparkSession, root: str) -> DataFrame:
     return totals_by_seller(_flat(spark, root))

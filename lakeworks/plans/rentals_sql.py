@@ -37,3 +37,16 @@ SELECT idVendedor, count(DISTINCT idLocacao) AS locacoes, CAST(sum(qtdDiaria) AS
        CAST(sum(CAST(qtdDiaria AS BIGINT) * vlrDiaria) AS BIGINT) AS receita
 FROM (SELECT DISTINCT * FROM rental_rows) GROUP BY idVendedor
 """
+
+RENTAL_REVENUE_BY_MONTH_SQL = """
+SELECT strftime(try_strptime(dataLocacao, '%Y-%m-%d'), '%Y-%m') AS mes, count(DISTINCT idLocacao) AS locacoes,
+       CAST(sum(qtdDiaria) AS BIGINT) AS diarias, CAST(sum(CAST(qtdDiaria AS BIGINT) * vlrDiaria) AS BIGINT) AS receita
+FROM (SELECT DISTINCT idLocacao, dataLocacao, qtdDiaria, vlrDiaria FROM rental_rows)
+WHERE try_strptime(dataLocacao, '%Y-%m-%d') IS NOT NULL GROUP BY 1
+"""
+
+TOP_CUSTOMERS_BY_RENTALS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY locacoes DESC, idCliente) AS INTEGER) AS rank, idCliente, locacoes
+FROM (SELECT idCliente, count(DISTINCT idLocacao) AS locacoes FROM rental_rows GROUP BY idCliente)
+ORDER BY rank LIMIT 10
+"""

@@ -13,6 +13,8 @@ CASES = [
     (rentals.run_rental_car_dimension, rentals_sql.RENTAL_CAR_DIMENSION_SQL),
     (rentals.run_rental_key_violations, rentals_sql.RENTAL_KEY_VIOLATIONS_SQL),
     (rentals.run_rental_totals_by_seller, rentals_sql.RENTAL_TOTALS_BY_SELLER_SQL),
+    (rentals.run_rental_revenue_by_month, rentals_sql.RENTAL_REVENUE_BY_MONTH_SQL),
+    (rentals.run_top_customers_by_rentals, rentals_sql.TOP_CUSTOMERS_BY_RENTALS_SQL),
 ]
 
 
