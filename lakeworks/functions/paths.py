@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from lakeworks.functions.casting import ColumnOrName, col
 DATED_PATH = r"(\d{4})/(\d{2})/(\d{2})"
 
 
-def path_date(path: ColumnOrName, strict: bool = True) -> Column:
+def path_date(path: ColumnOrName, strict: bool = True, after: str | None = None) -> Column:
     """The first ``yyyy/MM/dd`` in a path as a date.
 
+    With ``after`` (a folder name such as ``"movies"``), only a date right
+    below that folder counts, so dates elsewhere in a long path are ignored.
     With ``strict`` a path without one, or with an impossible date, raises an
     error in the task, which fails the job instead of loading undated rows.
     """
     p = col(path)
-    found = F.regexp_extract(p, DATED_PATH, 0)
+    pattern = DATED_PATH if after is None else f"(?:^|/){re.escape(after)}/" + f"({DATED_PATH})"
+    found = F.regexp_extract(p, pattern, 0 if after is None else 1)
     d = F.try_to_date(found, "yyyy/MM/dd")
     if not strict:
         return d

@@ -274,6 +274,7 @@ def films_with_year_mean(conformed: DataFrame, years: tuple[int, int] = (2019, 2
     )
 
 
+# Eras compared by the best-and-worst question: (label, first year, last year).
 ERAS = [("1990-2000", 1990, 2000), ("2010-2020", 2010, 2020)]
 
 

@@ -193,7 +193,7 @@ def land_raw_movies(raw: DataFrame, root: str) -> list[str]:
 def read_landed_movies(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw lines with the load date of the folder each was read from."""
     df = read_delimited(spark, f"{root.rstrip('/')}/movies/*/*/*/", sep="|", schema=LANDED_SCHEMA, multiline=True)
-    return df.select(*LANDED_COLUMNS, path_date(F.col("_metadata.file_path")).alias("load_date"))
+    return df.select(*LANDED_COLUMNS, path_date(F.col("_metadata.file_path"), after="movies").alias("load_date"))
 
 
 # ---------------------------------------------------------------- jobs on tables
@@ -247,5 +247,5 @@ def run_raw_file_manifest(spark: SparkSession, root: str, lake: str | None = Non
     lake = lake or run_dir(spark, "raw_file_manifest")
     land_raw_movies(_raw(spark, root), f"{lake}/raw/local/csv")
     files = file_manifest(spark, f"{lake}/raw/local/csv/movies", glob="*.csv")
-    return files.withColumn("load_date", path_date(F.col("path")))
+    return files.withColumn("load_date", path_date(F.col("path"), after="movies"))
 

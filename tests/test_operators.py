@@ -122,8 +122,9 @@ def test_undated_path_fails(spark):
     df = spark.createDataFrame([("raw/x/2024/02/30/f.csv",)], "p string")  # made-up path with an impossible date
     with pytest.raises(Exception, match="no load date"):
         df.select(path_date("p")).collect()
-    ok = spark.createDataFrame([("raw/movies/2024/05/23/a/2023/01/01/f.csv",)], "p string")
-    assert ok.select(path_date("p")).first()[0] == datetime.date(2024, 5, 23)
+    ok = spark.createDataFrame([("/lake/2023/01/01/raw/movies/2024/05/23/f.csv",)], "p string")
+    assert ok.select(path_date("p")).first()[0] == datetime.date(2023, 1, 1)
+    assert ok.select(path_date("p", after="movies")).first()[0] == datetime.date(2024, 5, 23)
 
 
 def test_split_complete_reports_missing_fields(spark):
