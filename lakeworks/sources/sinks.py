@@ -1,17 +1,19 @@
 """Writers for the lake zones.
 
-Every writer is a single Spark write job (or one per load date for the dated
-raw zone) and is safe to rerun: folders are overwritten, and dated tables
-replace only the dates being loaded.
+Every writer is a single Spark write job and is safe to rerun: folders are
+overwritten, dated tables replace only the dates being loaded, and the dated
+raw zone publishes each staged date folder by a rename, or by a replacing
+copy when the folder already exists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeworks.session import run_dir
 
@@ -93,6 +95,46 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def publish_partitions(
+    spark: SparkSession,
+    staging: str,
+    target_of: Callable[[str], str],
+    fmt: str,
+    schema: StructType,
+    options: Mapping[str, object],
+    parallel: int = 8,
+) -> list[str]:
+    """Move each partition folder of a staged write (``col=value``) to its own target folder.
+
+    A target that does not exist yet receives the staged folder by a rename,
+    a metadata operation. An existing target is replaced by a Spark overwrite
+    with a copy of the staged rows, so a rerun replaces rather than appends.
+    Copies run side by side. Only the staging folder, made by the caller in
+    this run, is removed afterwards. Returns the targets.
+    """
+    fs, base = _hadoop_fs(spark, staging)
+    parts = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory())
+    jvm = spark.sparkContext._jvm
+
+    def publish(part: str) -> str:
+        target = target_of(part.split("=", 1)[1])
+        target_path = jvm.org.apache.hadoop.fs.Path(target)
+        source_path = jvm.org.apache.hadoop.fs.Path(f"{staging}/{part}")
+        if not fs.exists(target_path):
+            fs.mkdirs(target_path.getParent())
+            if fs.rename(source_path, target_path):
+                return target
+        staged = spark.read.format(fmt).options(**_read_options(fmt, options)).schema(schema).load(f"{staging}/{part}")
+        staged.write.mode("overwrite").options(**options).format(fmt).save(target)
+        return target
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(parts)))) as pool:
+            return list(pool.map(publish, parts))
+    finally:
+        fs.delete(base, True)
+
+
 def land_raw(
     df: DataFrame,
     root: str,
@@ -105,11 +147,11 @@ def land_raw(
 ) -> list[str]:
     """Land rows in the raw zone under ``root/dataset/yyyy/MM/dd/`` by their date.
 
-    One job stages all rows as Parquet partitioned by date in a folder of this
-    run; then each date present replaces its dated folder with its staged
-    partition written in ``fmt`` (a rerun replaces, never appends). Only the
-    staging folder made here is removed afterwards. Returns the dated folders
-    written.
+    One job writes all rows in ``fmt``, partitioned by date, to a staging
+    folder of this run; each date's folder is then published under its dated
+    path (moved when new, replaced when it exists, see
+    ``publish_partitions``). A rerun replaces, never appends. Returns the
+    dated folders written.
     """
     spark = df.sparkSession
     staging = run_dir(spark, "land")
@@ -119,20 +161,28 @@ def land_raw(
     keyed = df.withColumn("_day", F.date_format(F.col(date_col), "yyyy-MM-dd")).drop(date_col)
     # Rebalanced on the date first, so each date is staged as a few sized files
     # rather than one small file from every input task.
-    keyed.hint("rebalance", "_day").write.mode("overwrite").partitionBy("_day").parquet(staging)
-    fs, base = _hadoop_fs(spark, staging)
-    days = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory())
-    schema = keyed.drop("_day").schema
+    keyed.hint("rebalance", "_day").write.mode("overwrite").options(**opts).partitionBy("_day").format(fmt).save(staging)
+    root_dir = f"{root.rstrip('/')}/{dataset}"
+    return publish_partitions(
+        spark, staging, lambda day: f"{root_dir}/{day.replace('-', '/')}", fmt, keyed.drop("_day").schema, opts,
+        parallel_dates,
+    )
 
-    def replace(day_dir: str) -> str:
-        target = f"{root.rstrip('/')}/{dataset}/{day_dir.split('=', 1)[1].replace('-', '/')}"
-        staged = spark.read.schema(schema).parquet(f"{staging}/{day_dir}")
-        staged.write.mode("overwrite").options(**opts).format(fmt).save(target)
-        return target
 
-    # Each date is an independent small job; submitting several at once lets
-    # the scheduler run them side by side instead of one after another.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(days)))) as pool:
-        written = list(pool.map(replace, days))
-    fs.delete(base, True)
-    return written
+def _read_options(fmt: str, opts: Mapping[str, object]) -> dict:
+    """Options that read back exactly what ``fmt`` was written with ``opts``."""
+    if fmt != "csv":
+        return {}
+    from lakeworks.sources.files import NULL_MARK_ON_READ
+
+    keep = {k: v for k, v in opts.items() if k in ("sep", "header", "quote", "escape")}
+    keep.update(
+        {
+            "multiLine": True,
+            "nullValue": NULL_MARK_ON_READ,
+            "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
+        }
+    )
+    return keep
