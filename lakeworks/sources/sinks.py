@@ -95,6 +95,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder the caller created in this run (staging space), if it exists."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def publish_partitions(
     spark: SparkSession,
     staging: str,

@@ -83,3 +83,22 @@ def test_read_pages_fetches_on_executors_up_to_the_cap(spark, tmp_path):
     assert sorted((r.page_no, r.position) for r in got.collect()) == [(p, i) for p in (1, 2, 3) for i in (1, 2, 3)]
     actors = {r.title: r.actors for r in listing_fields(got).collect()}
     assert actors["T1-0"] == [] and actors["T1-1"] == ["A", None]
+
+
+def test_publish_moves_new_folders_and_replaces_existing(spark, tmp_path):
+    from lakeworks.sources.sinks import publish_partitions
+
+    schema = "v long"
+    target = str(tmp_path / "zone")
+
+    def stage(values, name):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(v, d) for v, d in values], "v long, d string").write.partitionBy("d").parquet(path)
+        return path
+
+    first = publish_partitions(spark, stage([(1, "a"), (2, "b")], "s1"), lambda d: f"{target}/{d}", "parquet", schema, {})
+    assert sorted(os.path.basename(t) for t in first) == ["a", "b"]
+    assert not os.path.exists(tmp_path / "s1")
+    publish_partitions(spark, stage([(3, "b")], "s2"), lambda d: f"{target}/{d}", "parquet", schema, {})
+    assert [r.v for r in spark.read.schema(schema).parquet(f"{target}/a").collect()] == [1]
+    assert [r.v for r in spark.read.schema(schema).parquet(f"{target}/b").collect()] == [3]
