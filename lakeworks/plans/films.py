@@ -22,6 +22,7 @@ from lakeworks.operators.aggregates import exact_mean, pick_one
 from lakeworks.operators.filters import filter_contains
 from lakeworks.operators.joins import merge_sources
 from lakeworks.operators.ranking import top_k, top_k_per_group
+from lakeworks.plans.raw_zone import MISSING_NAME, land_raw_movies, read_landed_movies
 from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.catalog import register_table
 from lakeworks.sources.files import read_table
@@ -30,26 +31,6 @@ from lakeworks.sources.sinks import write_dated, write_tables
 # The genre the film lake is built for.
 GENRE = "Romance"
 
-# The twelve text fields of a raw film line, in file order.
-RAW_FIELDS = [
-    "id",
-    "tituloPrincipal",
-    "tituloOriginal",
-    "anoLancamento",
-    "tempoMinutos",
-    "genero",
-    "notaMedia",
-    "numeroVotos",
-    "nomeArtista",
-    "personagem",
-    "profissao",
-    "titulosMaisConhecidos",
-]
-
-# The raw files' marker for a missing person name.
-MISSING_NAME = "\\N"
-
-
 # ---------------------------------------------------------------- trusted zone
 
 
@@ -421,12 +402,15 @@ def run_trusted_load_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_trusted_movies(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Raw film lines to the trusted zone; returns the rows of the written table.
 
-    The load's row counts before and after the genre filter are written as a
-    one-row report beside the table.
+    The lines are landed in the raw zone as headed pipe-separated text, and the
+    trusted load reads that text back. The load's row counts before and after
+    the genre filter are written as a one-row report beside the table.
     """
     lake = lake or run_dir(spark, "trusted_movies")
+    raw_root = f"{lake}/raw/local/csv"
+    land_raw_movies(_raw(spark, root), raw_root)
     path = f"{lake}/trusted/filmes_csv"
-    counts = load_trusted_films(_raw(spark, root), path)
+    counts = load_trusted_films(read_landed_movies(spark, raw_root), path)
     spark.createDataFrame([counts]).write.mode("overwrite").parquet(f"{lake}/trusted/_load_reports/filmes_csv")
     return spark.read.parquet(path)
 

@@ -15,10 +15,9 @@ from lakeworks.functions.casting import try_long, year_date
 from lakeworks.functions.paths import path_date
 from lakeworks.operators.joins import lookup_by_name
 from lakeworks.operators.ranking import number_rows
-from lakeworks.plans.films import MISSING_NAME, RAW_FIELDS
+from lakeworks.plans.raw_zone import MISSING_NAME, RAW_FIELDS, land_raw_movies, read_landed_movies
 from lakeworks.session import read_named, run_dir
-from lakeworks.sources.files import file_manifest, read_delimited
-from lakeworks.sources.sinks import land_raw
+from lakeworks.sources.files import file_manifest
 
 # Values that stand for a missing value once trimmed.
 PLACEHOLDERS = ["", "\\N", "n/a"]
@@ -31,10 +30,6 @@ READABLE = {
     "numeroVotos": lambda v: F.trim(v).try_cast("bigint").isNotNull(),
 }
 
-LANDED_COLUMNS = [*RAW_FIELDS, "source_path", "line_no"]
-LANDED_SCHEMA = ", ".join(f"{c} string" for c in RAW_FIELDS) + ", source_path string, line_no bigint"
-
-
 def named(raw: DataFrame) -> DataFrame:
     """Lines with a person name (null and '\\N' left out)."""
     return raw.filter(F.col("nomeArtista").isNotNull() & (F.col("nomeArtista") != MISSING_NAME))
@@ -173,29 +168,6 @@ def stale_vote_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_load_date(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("load_date", path_date("source_path"))
-
-
-def land_raw_movies(raw: DataFrame, root: str) -> list[str]:
-    """Land raw lines unparsed as headed pipe-separated text under ``root/movies/yyyy/MM/dd``."""
-    opts = {
-        "sep": "|",
-        "header": True,
-        "quote": '"',
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    return land_raw(with_load_date(raw).select(*LANDED_COLUMNS, "load_date"), root, "movies", "load_date", "csv", opts)
-
-
-def read_landed_movies(spark: SparkSession, root: str) -> DataFrame:
-    """Landed raw lines with the load date of the folder each was read from."""
-    df = read_delimited(spark, f"{root.rstrip('/')}/movies/*/*/*/", sep="|", schema=LANDED_SCHEMA, multiline=True)
-    return df.select(*LANDED_COLUMNS, path_date(F.col("_metadata.file_path"), after="movies").alias("load_date"))
-
-
 # ---------------------------------------------------------------- jobs on tables
 
 

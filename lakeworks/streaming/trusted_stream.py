@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.plans.films import GENRE, trusted_films
-from lakeworks.plans.raw_lines import LANDED_SCHEMA, land_raw_movies
+from lakeworks.plans.raw_zone import LANDED_SCHEMA, land_raw_movies
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.files import NULL_MARK_ON_READ
 

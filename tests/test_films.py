@@ -19,6 +19,8 @@ CASES = [
     (films.run_best_and_worst_by_era, films_sql.BEST_AND_WORST_BY_ERA_SQL),
     (films.run_generation_ranking, films_sql.GENERATION_RANKING_SQL),
     (films.run_trusted_load_counts, films_sql.TRUSTED_LOAD_COUNTS_SQL),
+    (films.run_trusted_movies, films_sql.TRUSTED_MOVIES_SQL),
+    (films.run_register_lake_tables, films_sql.REGISTERED_ROWS_PER_DATE_SQL),
 ]
 
 
