@@ -15,30 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    ``spark.checkpoint.dir`` is used when set (or the checkpoint folder already
-    given to the SparkContext). Without either, a folder under the session's
-    warehouse location is used, since that location is shared storage too.
+    ``spark.checkpoint.dir`` is used when set, or else the checkpoint folder already
+    given to the SparkContext. Without either there is no folder that all executors
+    are known to share, so this raises an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
-        path = f"{warehouse.rstrip('/')}/_lakeworks_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return path.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet under the shared folder and read it from there.
 
     Used where one intermediate table feeds several outputs: it is computed
     once, and its lineage is cut, so a lost executor costs a re-read of the
-    checkpoint rather than a recomputation from the raw inputs.
+    files rather than a recomputation from the raw inputs. Later reads prune
+    columns and push filters into the files.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "intermediate")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
