@@ -4,19 +4,20 @@ One pass over a text gives all its hash minima: each shingle has one hash, whose
 choose a bin and which competes there (one-permutation hashing). Empty bins borrow from
 bins drawn for them at random (optimal densification). Bands of bins form buckets; in each
 bucket the documents are linked to one centre, so candidates grow with the documents, not
-with their square. Candidates are confirmed on the full shingle sets. Documents that still
-stand apart inside a bucket are then compared with the others there, so no link is lost.
+with their square. Candidates are confirmed on the full shingle sets. Buckets whose documents
+still stand apart are then compared in blocks, which return only links that join groups, so
+no link is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
@@ -32,7 +33,8 @@ BINS = BANDS * BAND_BINS
 #: this many with a chance of 3 in a million; such pairs are not compared in full.
 SKETCH_DISTANCE = 38
 TILE_DOCUMENTS = 500
-SKETCH = [f"s{i}" for i in range(BINS // 64)]
+#: Most ids that are broadcast to pick out the texts of candidates (some 40 bytes each).
+BROADCAST_IDS = 1_000_000
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 8)
 _BIN_CODES = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
@@ -54,23 +56,22 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 def _sign(size: int):
     """Arrow task function: size and digest of each shingle set, a sketch of 256 bits, and the band hashes."""
-    names = ["doc_id", "n_shingles", "digest", *SKETCH, "bands"]
+    names = ["doc_id", "n_shingles", "digest", "sketch", "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests = [], []
-            sketches, bands = np.zeros((len(batch), len(SKETCH)), np.int64), np.zeros((len(batch), BANDS), np.int64)
+            sizes, digests, sketches = [], [], []
+            bands = np.zeros((len(batch), BANDS), np.int64)
             for i, text in enumerate(batch["text"]):
                 hashes = shingles(word_hashes(text.as_py() or ""), size)
                 sizes.append(len(hashes))
                 digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                if len(hashes):
-                    signature = minima(hashes)
-                    bits = mixed(signature ^ _BIN_CODES) & np.uint64(1)
-                    sketches[i] = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                    bands[i] = combined(signature.reshape(BANDS, BAND_BINS)).view(np.int64)
+                signature = minima(hashes) if len(hashes) else np.zeros(BINS, np.uint64)
+                bits = mixed(signature ^ _BIN_CODES) & np.uint64(1)
+                sketches.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                bands[i] = combined(signature.reshape(BANDS, BAND_BINS)).view(np.int64)
             offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS)
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *map(pa.array, sketches.T.copy())]
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
             columns.append(pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1))))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
 
@@ -86,6 +87,16 @@ def _shingle_sets(size: int):
     return run
 
 
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether 100 * shared >= percent * union for two sorted arrays of distinct hashes."""
+    small, large = (one, other) if len(one) <= len(other) else (other, one)
+    needed = -(-percent * (len(small) + len(large)) // (100 + percent))
+    if len(small) < needed:
+        return False
+    near = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    return np.count_nonzero(large[near] == small) >= needed
+
+
 def _confirm(percent: int):
     """Arrow task function over tiles: a tile's shingle sets come first, then its pairs."""
 
@@ -98,45 +109,34 @@ def _confirm(percent: int):
                     tile, sets = at, {}
                 if hashes is not None:
                     sets[a] = np.frombuffer(hashes, np.uint64)
-                    continue
-                small, large = sorted((sets[a], sets[b]), key=len)
-                total = len(small) + len(large)
-                # 100 * shared >= percent * (total - shared)
-                needed = -(-percent * total // (100 + percent))
-                if len(small) >= needed:
-                    near = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                    if np.count_nonzero(large[near] == small) >= needed:
-                        found.append((a, b))
-            columns = list(zip(*found)) or [(), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+                elif similar(sets[a], sets[b], percent):
+                    found.append((a, b))
+            yield _links(found)
 
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = list(zip(*found)) or [(), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose shingle sets are similar enough.
 
     Documents are dealt to blocks by hash, and pairs to tiles by the blocks of both sides:
     a set travels once to each tile that needs it instead of once per pair, and a tile
     holds at most two blocks of documents, however many pairs one document is in.
     """
-    pairs = materialize(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.join(ends, "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, shingles binary"))
-    blocks = math.ceil(sets.count() / TILE_DOCUMENTS) or 1
     block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
     tiled = pairs.withColumn("tile", block("a") * blocks + block("b"))
-    needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    rows = needed.join(sets, "doc_id").select("tile", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
+    ends = tiled.select("tile", F.col("a").alias("doc_id")).unionByName(tiled.select("tile", F.col("b").alias("doc_id")))
+    rows = ends.distinct().join(sets, "doc_id").select(
+        "tile", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles"
+    )
     rows = rows.unionByName(tiled.select("tile", "a", "b", F.lit(None).cast("binary").alias("shingles")))
     ordered = rows.repartition("tile").sortWithinPartitions("tile", F.col("b").isNotNull())
-    return materialize(ordered.mapInArrow(_confirm(percent), "a long, b long"))
-
-
-def _alike(left: str, right: str) -> Column:
-    """Whether two sketches differ in few enough bits."""
-    bits = [F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in SKETCH]
-    return sum(bits[1:], bits[0]) <= SKETCH_DISTANCE
+    return ordered.mapInArrow(_confirm(percent), "a long, b long")
 
 
 def _star_pairs(buckets: DataFrame) -> DataFrame:
@@ -156,26 +156,66 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _apart_pairs(buckets: DataFrame, signed: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs inside a bucket that the confirmed links do not connect, if their sketches are alike."""
+def _joining_links(rows: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between different components among the documents of one tile.
+
+    A pair is compared if its sketches are alike and this bucket is the first that it
+    shares; a link found joins two components, whose pairs then need no comparison.
+    """
+    bucket = rows[0]["bucket"]
+    sketches = np.array([np.frombuffer(r["sketch"], np.uint64) for r in rows])
+    bands = np.array([r["bands"] for r in rows])
+    sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
+    component, side = np.array([r["component"] for r in rows]), np.array([r["block"] for r in rows])
+    across = side.min() != side.max()
+    for i in range(len(rows) - 1):
+        rest = slice(i + 1, None)
+        distance = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
+        near = (distance <= SKETCH_DISTANCE) & (component[rest] != component[i])
+        if across:
+            near &= side[rest] != side[i]
+        places = np.flatnonzero(near) + i + 1
+        if len(places):
+            first = (bands[places] == bands[i]).argmax(axis=1)
+            places = places[bands[i][first] == bucket]
+        for j in places.tolist():
+            if component[i] != component[j] and similar(sets[i], sets[j], percent):
+                component[component == component[j]] = component[i]
+                yield rows[i]["doc_id"], rows[j]["doc_id"]
+
+
+def _compare(percent: int):
+    """Arrow task function over sorted tiles; holds the documents of one tile."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, tile in groupby(rows, key=lambda row: (row["bucket"], row["low"], row["high"])):
+            yield _links(list(_joining_links(list(tile), percent)))
+
+    return run
+
+
+def _late_links(buckets: DataFrame, leaders: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links that join components inside buckets which hold documents of several.
+
+    A bucket is cut into blocks of about TILE_DOCUMENTS, and every two blocks meet in one
+    tile. Pairs exist only inside a task; rows are documents, and links that join.
+    """
     node = components.select(F.col("node").alias("doc_id"), "component")
-    labelled = signed.select("doc_id", *SKETCH).join(node, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    members = buckets.join(labelled, "doc_id")
+    members = buckets.join(node, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed_buckets = (
         members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
         .filter(F.col("low") != F.col("high"))
-        .select("bucket")
+        .select("bucket", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int").alias("blocks"))
     )
-    open_members = materialize(members.join(mixed_buckets, "bucket"))
-    x, y = open_members.alias("x"), open_members.alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & _alike("x", "y")
-    return (
-        x.join(y, apart)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
+    dealt = members.join(mixed_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "doc_id", "bucket", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
+    rows = tiles.join(leaders.select("doc_id", "sketch", "bands").join(sets, "doc_id"), "doc_id")
+    keys = ["bucket", "low", "high"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(percent), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -190,9 +230,8 @@ def near_duplicate_groups(
     a null id are left out; repeated rows give the same group twice.
     """
     texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    sketch = ", ".join(f"{s} long" for s in SKETCH)
     signed = materialize(
-        texts.mapInArrow(_sign(size), f"doc_id long, n_shingles long, digest binary, {sketch}, bands array<long>")
+        texts.mapInArrow(_sign(size), "doc_id long, n_shingles long, digest binary, sketch binary, bands array<long>")
     )
     filled = signed.filter(F.col("n_shingles") > 0)
     # Equal sets are linked through their smallest id alone; only that one is compared with others.
@@ -200,11 +239,17 @@ def near_duplicate_groups(
     leaders = filled.join(first, (filled["digest"] == first["digest"]) & (filled["doc_id"] == first["first"]), "left_semi")
     leaders = materialize(leaders.dropDuplicates(["doc_id"]))
     buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
-    links = _confirmed(_star_pairs(buckets), texts, size, percent)
+    pairs = materialize(_star_pairs(buckets))
+    # All documents that share a bucket are in some pair.
+    candidates = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    n = candidates.count()
+    chosen = F.broadcast(candidates) if n <= BROADCAST_IDS else candidates
+    sets = materialize(texts.join(chosen, "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, shingles binary"))
+    links = _confirmed(pairs, sets, n // TILE_DOCUMENTS + 1, percent)
     components = connected_components(links)
-    apart = _confirmed(_apart_pairs(buckets, leaders, components), texts, size, percent)
+    late = _late_links(buckets, leaders, sets, components, percent)
     stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(stars.unionByName(apart))
+    components = connected_components(stars.unionByName(late))
     groups = first.join(components, first["first"] == components["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component")
     )
