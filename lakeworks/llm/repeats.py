@@ -129,6 +129,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     runs = materialize(docs.mapInArrow(_choose, "doc_id long, digit long, place long, first long, last long"))
     shared = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("digit")
+    # Written first, so that the joins have shuffles of their own, in which Spark can split a hot key.
+    shared = materialize(shared)
     near = runs.join(shared, "digit").groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "last")).alias("runs"))
     cells = materialize(
         docs.join(near, "doc_id").mapInArrow(_cells, "doc_id long, cell long, core long, every long")
@@ -143,6 +145,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     edges = kinds.join(unlike, "core").select("one.*").groupBy("doc_id").agg(F.collect_list("cell").alias("cells"))
     windows = materialize(docs.join(edges, "doc_id").mapInArrow(_windows, "doc_id long, start long, hash long"))
     twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("hash")
+    twice = materialize(twice)
     single = windows.join(twice, "hash").select("doc_id", "start", F.lit(1).cast("long").alias("n"))
     whole = equal.select("doc_id", (F.col("cell") - (CELL - 1)).alias("start"), F.lit(CELL).cast("long").alias("n"))
     return whole.unionByName(single)
