@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.llm.statistics import text_statistics
-from lakeworks.session import read_named
+from lakeworks.session import materialize, read_named
 
 #: Most labelled documents used for training: those of smallest hash, a uniform sample.
 TRAINING_ROWS = 20_000
@@ -162,8 +163,9 @@ def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a model trained on ``labels`` does not reject, unchanged; rows with a null id stay."""
-    rejected = quality_scores(docs, train_quality_model(docs, labels)).filter("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    scores = quality_scores(docs, train_quality_model(docs, labels))
+    rejected = materialize(scores.filter("predicted = 0").select("doc_id"))
+    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:

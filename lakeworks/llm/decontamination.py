@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.llm.ngrams import with_ngram_hashes
 from lakeworks.session import materialize, read_named
 
@@ -70,7 +71,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if scanned is None:
         scanned = _windows(words, WINDOW_WORDS, "doc_id").filter(F.lit(False))
     places = materialize(scanned.select("doc_id", "start", "size").distinct())
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    by_document = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places")))
+    by_document = broadcast_if_small(by_document, 8 * F.size("places") + 32)
     # Few documents have hits, so their words are written rather than computed per place.
     hit = materialize(
         docs.join(by_document, "doc_id").select("doc_id", "places", normalised_words(F.col("text")).alias("words"))
@@ -133,8 +135,8 @@ def decontamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    bad = decontamination_report(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    bad = materialize(decontamination_report(docs, benchmark).filter("contaminated").select("doc_id"))
+    return docs.join(broadcast_if_small(bad), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.session import materialize, read_named
 
 MIN_CHARS = 40
@@ -155,7 +156,10 @@ def _kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
 
 def with_kept_lines(docs: DataFrame, bitmaps: DataFrame, name: str = "kept_text") -> DataFrame:
     """Add the text that the bitmaps leave (a null text as empty), and ``n_dropped``."""
-    found = bitmaps.select(F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
+    found = materialize(
+        bitmaps.select(F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
+    )
+    found = broadcast_if_small(found, F.length("_keep") + 32)
     joined = docs.join(found, docs["doc_id"] == F.col("_id"), "left")
     text: Column = F.coalesce(F.col("text"), F.lit(""))
     return joined.withColumns(

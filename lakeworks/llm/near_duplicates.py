@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.hashing import combined, mixed, shingles, word_hashes
+from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.session import materialize, read_named
 
 SHINGLE_WORDS = 5
@@ -33,8 +34,6 @@ BINS = BANDS * BAND_BINS
 #: this many with a chance of 3 in a million; such pairs are not compared in full.
 SKETCH_DISTANCE = 38
 TILE_DOCUMENTS = 500
-#: Most ids that are broadcast to pick out the texts of candidates (some 40 bytes each).
-BROADCAST_IDS = 1_000_000
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 8)
 _BIN_CODES = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
@@ -148,6 +147,8 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
     mark = F.col("doc_id").bitwiseXOR(F.col("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min(mark).alias("mark"), F.count(F.lit(1)).alias("n"))
     centres = centres.filter(F.col("n") > 1).select("bucket", F.col("mark").bitwiseXOR(F.col("bucket")).alias("centre"))
+    # Written first, so that the join has a shuffle of its own, in which Spark can split a hot bucket.
+    centres = materialize(centres)
     return (
         buckets.join(centres, "bucket")
         .filter(F.col("doc_id") != F.col("centre"))
@@ -243,8 +244,7 @@ def near_duplicate_groups(
     # All documents that share a bucket are in some pair.
     candidates = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     n = candidates.count()
-    chosen = F.broadcast(candidates) if n <= BROADCAST_IDS else candidates
-    sets = materialize(texts.join(chosen, "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, shingles binary"))
+    sets = materialize(texts.join(broadcast_if_small(candidates), "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, shingles binary"))
     links = _confirmed(pairs, sets, n // TILE_DOCUMENTS + 1, percent)
     components = connected_components(links)
     late = _late_links(buckets, leaders, sets, components, percent)
@@ -261,8 +261,8 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest id; rows with a null id go."""
     groups = near_duplicate_groups(docs)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.filter(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    return docs.filter(F.col("doc_id").isNotNull()).join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
