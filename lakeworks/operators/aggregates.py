@@ -45,11 +45,14 @@ def _sort_fields(df: DataFrame, order: Sequence[SortKey]) -> list[Column]:
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the first by ``order``; partial-aggregated, so hot keys do not skew."""
+    """One row per key: the first by ``order``; partial-aggregated, so hot keys do not skew.
+
+    Without keys and without rows there is nothing to pick, and the result is empty.
+    """
     cols = [c for c in (cols or df.columns) if c not in keys]
     best = F.min(F.struct(*_sort_fields(df, order), F.struct(*cols).alias("_row"))).alias("_best")
     agg = df.groupBy(*keys).agg(best) if keys else df.agg(best)
-    return agg.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    return agg.filter(F.col("_best").isNotNull()).select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:

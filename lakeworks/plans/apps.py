@@ -95,8 +95,8 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_apps(read_named(spark, root, "app_listings"))
 
 
-def run_app_store_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return app_store_profile(read_named(spark, root, "app_listings"), out or run_dir(spark, "app_store_profile"))
+def run_app_store_profile(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    return app_store_profile(read_named(spark, root, "app_listings"), lake or run_dir(spark, "app_store_profile"))
 
 
 def run_app_top_installs(spark: SparkSession, root: str) -> DataFrame:

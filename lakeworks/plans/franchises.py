@@ -101,7 +101,7 @@ def franchise_films(
 
 def records(details: DataFrame) -> DataFrame:
     """Distinct detail records with their franchise label."""
-    return details.select(*DETAIL_FIELDS).distinct().withColumn("franquia", franchise("titulo"))
+    return details.distinct().select(*DETAIL_FIELDS).withColumn("franquia", franchise("titulo"))
 
 
 METRICS = ["popularidade", "nota_media", "bilheteira", "orcamento"]

@@ -2,7 +2,7 @@
 
 RECORDS_SQL = """
 SELECT *, CASE WHEN contains(titulo, 'Crepúsculo') THEN 'Crepúsculo' ELSE 'After' END AS franquia
-FROM (SELECT DISTINCT id, titulo, data_lancamento, nota_media, popularidade, id_imdb, orcamento, receita,
+FROM (SELECT DISTINCT source_path, id, titulo, data_lancamento, nota_media, popularidade, id_imdb, orcamento, receita,
                       bilheteira, pais_producao, sinopse, generos FROM detail_records)
 """
 

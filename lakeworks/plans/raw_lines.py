@@ -70,10 +70,10 @@ def column_quality(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
         F.count("v").alias("distintos"),
     )
     required_null = F.col("coluna").isin("id", "source_path") & (F.col("nulos") > 0)
-    return stats.select(
-        F.when(required_null, F.raise_error(F.concat(F.lit("null values in required column "), F.col("coluna"))))
-        .otherwise(F.col("coluna"))
-        .alias("coluna"),
+    # Raised in a filter, which runs whatever columns are read afterwards.
+    error = F.raise_error(F.concat(F.lit("null values in required column "), F.col("coluna"))).cast("boolean")
+    return stats.filter(F.when(required_null, error).otherwise(True)).select(
+        "coluna",
         F.col("linhas").cast("bigint"),
         F.col("nulos").cast("bigint"),
         F.col("marcadores").cast("bigint"),

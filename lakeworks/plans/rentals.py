@@ -43,13 +43,14 @@ def normalize_rentals(flat: DataFrame) -> dict[str, DataFrame]:
 
 
 def rental_fact(rentals: DataFrame, cars: DataFrame) -> DataFrame:
-    """Rentals joined to every car row of the rented car, taking the fuel key from the car.
+    """Distinct rentals with each fuel key recorded for the rented car.
 
     ``rentals`` and ``cars`` are the distinct entity tables. A car recorded
-    with two fuels, or twice with different attributes, gives a fact row per
-    car row; a rental whose car has no row keeps a null fuel key.
+    with two fuels gives two fact rows; one recorded twice with other
+    attributes gives one. A rental whose car has no row keeps a null fuel key.
     """
-    return rentals.join(cars.select("idCarro", "idCombustivel"), "idCarro", "left").select(*FACT_COLUMNS)
+    fuels = cars.select("idCarro", "idCombustivel").distinct()
+    return rentals.join(fuels, "idCarro", "left").select(*FACT_COLUMNS)
 
 
 def rental_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -62,33 +63,6 @@ def rental_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return key_violations({name: (tables[name], pk) for name, pk in PRIMARY_KEYS.items()})
 
 
-def flat_key_violations(flat: DataFrame) -> DataFrame:
-    """Null or repeated primary keys of the entities held in flat rental records, in one pass.
-
-    Each record contributes one (table, key, entity row) tuple per entity,
-    the entity row being its columns as JSON text, so a single scan, one
-    distinct and one count cover all five tables.
-    """
-    tuples = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("tabela"),
-                F.col(PRIMARY_KEYS[name]).cast("bigint").alias("chave"),
-                F.to_json(F.struct(*cols)).alias("linha"),
-            )
-            for name, cols in ENTITIES.items()
-        ]
-    )
-    rows = flat.select(F.explode(tuples).alias("t")).select("t.*").distinct()
-    counted = rows.groupBy("tabela", "chave").agg(F.count(F.lit(1)).alias("linhas"))
-    return counted.filter(F.col("chave").isNull() | (F.col("linhas") > 1)).select(
-        "tabela",
-        "chave",
-        F.when(F.col("chave").isNull(), "null").otherwise("repeated").alias("problema"),
-        "linhas",
-    )
-
-
 def rental_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Rentals whose customer, car or seller key has no row in its table."""
     parts = []
@@ -182,7 +156,7 @@ def run_rental_car_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rental_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return flat_key_violations(_flat(spark, root))
+    return rental_key_violations(normalize_rentals(_flat(spark, root)))
 
 
 def run_rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:

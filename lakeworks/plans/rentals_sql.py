@@ -11,7 +11,7 @@ SELECT DISTINCT idCarro, idCombustivel, classiCarro, marcaCarro, modeloCarro, an
 RENTAL_STAR_MODEL_SQL = """
 WITH r AS (SELECT DISTINCT idLocacao, idCliente, idCarro, idVendedor, dataLocacao, horaLocacao, qtdDiaria, vlrDiaria
            FROM rental_rows),
-c AS (SELECT DISTINCT idCarro, idCombustivel, classiCarro, marcaCarro, modeloCarro, anoCarro FROM rental_rows)
+c AS (SELECT DISTINCT idCarro, idCombustivel FROM rental_rows)
 SELECT r.idLocacao, r.idCliente, r.idCarro, r.idVendedor, c.idCombustivel, r.dataLocacao, r.horaLocacao,
        r.qtdDiaria, r.vlrDiaria
 FROM r LEFT JOIN c ON c.idCarro = r.idCarro

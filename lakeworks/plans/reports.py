@@ -24,8 +24,11 @@ from lakeworks.sources.sinks import snapshot, write_delimited
 
 
 def sales_run_summary(sales: DataFrame, run: str = "ano", order: str = "id", date: str = "data", qty: str = "quantidade") -> DataFrame:
-    """Per run: first and last sale date by position (not earliest or latest), sales and total quantity."""
-    return sales.groupBy(run).agg(
+    """Per run: first and last sale date by position (not earliest or latest), sales and total quantity.
+
+    Sales of no run (null) are left out.
+    """
+    return sales.filter(F.col(run).isNotNull()).groupBy(run).agg(
         F.min_by(date, order).alias("first_date"),
         F.max_by(date, order).alias("last_date"),
         F.count(F.lit(1)).alias("vendas"),
@@ -73,9 +76,10 @@ def best_n_mean(grades: DataFrame, student: str = "student", grade: str = "grade
     Grades come one per row. A window limited to the first ``n`` rows per
     student (planned with a per-task group limit) keeps only those before
     they are gathered into a list, so a student with many grades costs no
-    more than one with three. Halves round away from zero.
+    more than one with three. Null grades sort last and do not count: a student
+    with no other has an empty list and a mean of 0. Halves round away from zero.
     """
-    best = top_k_per_group(grades.filter(F.col(grade).isNotNull()), [student], n, [(grade, False)], rank="_r")
+    best = top_k_per_group(grades, [student], n, [(grade, False)], rank="_r")
     listed = best.groupBy(student).agg(F.sort_array(F.collect_list(F.col(grade).cast("double")), asc=False).alias("best"))
     # Summed and divided as decimals, so a mean such as 2.675 rounds up as written.
     total = F.aggregate(
@@ -178,9 +182,9 @@ def priciest_books(books: DataFrame, authors: DataFrame, publishers: DataFrame,
 
     Every book competes: author and publisher are left joins, null when unknown.
     """
-    joined = books.join(authors, "CodAutor", "left").join(publishers, "CodEditora", "left")
-    best = top_k(joined, k, [("Valor", False), ("CodLivro", True)], rank=None)
-    return best.select("CodLivro", "NomeLivro", "CodAutor", "NomeAutor", "Valor", "CodEditora", "NomeEditora")
+    best = top_k(books, k, [("Valor", False), ("CodLivro", True)], rank=None)
+    named = best.join(authors, "CodAutor", "left").join(publishers, "CodEditora", "left")
+    return named.select("CodLivro", "NomeLivro", "CodAutor", "NomeAutor", "Valor", "CodEditora", "NomeEditora")
 
 
 def books_per_publisher(books: DataFrame, publishers: DataFrame) -> DataFrame:

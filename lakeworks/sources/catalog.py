@@ -10,9 +10,13 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
 
     The table is external: dropping it leaves the files. Partitions written
     before registration are recovered from the folder layout, so a query by
-    name returns the same rows as reading the folder.
+    name returns the same rows as reading the folder. An external table of that
+    name is replaced; a managed one holds its own files, so it is an error.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its files")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)

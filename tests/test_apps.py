@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.plans import apps, apps_sql
 from tests.oracle import assert_same_rows, duck
@@ -31,4 +32,9 @@ def test_profile_writes_seven_summaries(spark, sf0001, tmp_path):
     clean = apps.run_app_store_profile(spark, sf0001, out)
     assert clean.count() > 0
     for name in ["top_installs", "category_shares", "dearest", "mature_count", "top_reviews", "latest_updated", "education_count"]:
-        assert spark.read.parquet(f"{out}/{name}").count() >= 0
+        assert spark.read.parquet(f"{out}/{name}").count() > 0, name
+
+
+def test_no_dearest_app_without_a_readable_price(spark, sf0001):
+    listing = spark.read.parquet(f"{sf0001}/app_listings.parquet").withColumn("price", F.lit("Everyone"))
+    assert apps.dearest(apps.clean_apps(listing)).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.plans import feed, feed_sql, raw_lines, raw_lines_sql
+from lakeworks.plans import feed, feed_sql, raw_lines, raw_lines_sql, reports
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -52,3 +52,24 @@ def test_undated_path_fails_the_job(spark):
     raw = spark.createDataFrame([("tt1", "raw/no-date/file.csv")], "id string, source_path string")
     with pytest.raises(Exception, match="no load date"):
         raw_lines.load_dates(raw).collect()
+
+
+def test_null_film_ids_fail_the_load_whatever_is_read(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/movies_raw.parquet").withColumn("id", F.lit(None).cast("string"))
+    quality = raw_lines.column_quality(lines)
+    with pytest.raises(Exception, match="required column"):
+        quality.count()
+    with pytest.raises(Exception, match="required column"):
+        quality.collect()
+
+
+def test_rankings_do_not_read_casts(spark, sf0001):
+    plan = feed.run_feed_genre_popularity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "popularity" in plan and "credits" not in plan
+
+
+def test_students_with_null_grades_stay(spark):
+    # Made-up grades: one student has none.
+    grades = spark.createDataFrame([(1, 9.0), (1, None), (2, None)], "student long, grade double")
+    got = {r.student: (r.best, r.media) for r in reports.best_n_mean(grades).collect()}
+    assert got == {1: ([9.0], 3.0), 2: ([], 0.0)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.plans import rentals, rentals_sql
 from tests.oracle import assert_same_rows, duck
@@ -23,3 +24,13 @@ CASES = [
 def test_matches_duckdb_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_fact_has_one_row_per_rental_and_fuel(spark):
+    rentals_table = spark.createDataFrame([(1, 7)], "idLocacao long, idCarro long")
+    for column in rentals.FACT_COLUMNS:
+        if column not in ("idLocacao", "idCarro", "idCombustivel"):
+            rentals_table = rentals_table.withColumn(column, F.lit(None).cast("string"))
+    # One car, recorded twice with fuel 1 under different classes, and once with fuel 2.
+    cars = spark.createDataFrame([(7, 1, "A"), (7, 1, "B"), (7, 2, "A")], "idCarro long, idCombustivel long, classiCarro string")
+    assert sorted(r.idCombustivel for r in rentals.rental_fact(rentals_table, cars).collect()) == [1, 2]

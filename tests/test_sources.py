@@ -11,6 +11,8 @@ import os
 from pyspark.sql import functions as F
 
 from lakeworks.plans.feed import listing_fields
+import pytest
+
 from lakeworks.sources.catalog import sql_over
 from lakeworks.sources.files import file_manifest, read_delimited, read_json_records, read_lines
 from lakeworks.sources.pages import read_pages
@@ -68,7 +70,7 @@ def fetch_from_files(folder, page, params):
         return json.load(fh)
 
 
-def test_read_pages_fetches_on_executors_up_to_the_cap(spark, tmp_path):
+def test_read_pages_fetches_every_reported_page(spark, tmp_path):
     folder = tmp_path / "pages"
     folder.mkdir()
     # Made-up listing pages: four pages reported, the last one short.
@@ -79,8 +81,8 @@ def test_read_pages_fetches_on_executors_up_to_the_cap(spark, tmp_path):
         ]
         (folder / f"{page}.json").write_text(json.dumps({"total_pages": 4, "results": records}), encoding="utf-8")
     fetch = functools.partial(fetch_from_files, str(folder))
-    got = read_pages(spark, fetch, {"genre": "Romance"}, max_pages=3)
-    assert sorted((r.page_no, r.position) for r in got.collect()) == [(p, i) for p in (1, 2, 3) for i in (1, 2, 3)]
+    got = read_pages(spark, fetch, {"genre": "Romance"})
+    assert sorted((r.page_no, r.position) for r in got.collect()) == [(p, i) for p in (1, 2, 3) for i in (1, 2, 3)] + [(4, 1)]
     actors = {r.title: r.actors for r in listing_fields(got).collect()}
     assert actors["T1-0"] == [] and actors["T1-1"] == ["A", None]
 
@@ -102,3 +104,26 @@ def test_publish_moves_new_folders_and_replaces_existing(spark, tmp_path):
     publish_partitions(spark, stage([(3, "b")], "s2"), lambda d: f"{target}/{d}", "parquet", schema, {})
     assert [r.v for r in spark.read.schema(schema).parquet(f"{target}/a").collect()] == [1]
     assert [r.v for r in spark.read.schema(schema).parquet(f"{target}/b").collect()] == [3]
+
+
+def test_read_pages_has_no_page_limit(spark, tmp_path):
+    # Made-up feed of 501 pages with one record each.
+    for page in range(1, 502):
+        (tmp_path / f"{page}.json").write_text(json.dumps({"total_pages": 501, "results": [{"id": f"tt{page}"}]}))
+    got = read_pages(spark, functools.partial(fetch_from_files, str(tmp_path)))
+    assert got.select("id").distinct().count() == 501
+
+
+def test_register_table_keeps_a_managed_table(spark, tmp_path):
+    from lakeworks.sources.catalog import register_table
+
+    folder = str(tmp_path / "folder")
+    spark.range(3).write.parquet(folder)
+    spark.sql("DROP TABLE IF EXISTS kept_films")
+    spark.range(5).write.saveAsTable("kept_films")
+    with pytest.raises(ValueError, match="managed"):
+        register_table(spark, "kept_films", folder, partitioned=False)
+    assert spark.table("kept_films").count() == 5
+    spark.sql("DROP TABLE kept_films")
+    assert register_table(spark, "kept_films", folder, partitioned=False).count() == 3
+    assert register_table(spark, "kept_films", folder, partitioned=False).count() == 3
