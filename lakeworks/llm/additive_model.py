@@ -163,7 +163,8 @@ def quality_scores(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a model trained on ``labels`` does not reject, unchanged; rows with a null id stay."""
-    scores = quality_scores(docs, train_quality_model(docs, labels))
+    # Written before the filter: Spark would push it down and repeat the statistics inside it.
+    scores = materialize(quality_scores(docs, train_quality_model(docs, labels)))
     rejected = materialize(scores.filter("predicted = 0").select("doc_id"))
     return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(docs.columns)
 

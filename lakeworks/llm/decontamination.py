@@ -135,7 +135,8 @@ def decontamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    bad = materialize(decontamination_report(docs, benchmark).filter("contaminated").select("doc_id"))
+    report = materialize(decontamination_report(docs, benchmark).select("doc_id", "contaminated"))
+    bad = report.filter("contaminated").select("doc_id")
     return docs.join(broadcast_if_small(bad), "doc_id", "left_anti").select(docs.columns)
 
 
