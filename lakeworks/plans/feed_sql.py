@@ -41,3 +41,17 @@ SELECT coalesce(c.id, f.id) AS id, coalesce(c.n, 0) AS csv_linhas, coalesce(f.n,
        c.v AS csv_votos, f.v AS feed_votos
 FROM c FULL OUTER JOIN f ON c.id = f.id
 """
+
+FEED_REFETCH_CHANGES_SQL = """
+WITH f AS (SELECT DISTINCT ON (page_no, fetched_at) page_no, fetched_at, results FROM feed_refetches),
+r AS (SELECT page_no, fetched_at, generate_subscripts(results, 1) AS position, unnest(results) AS rec FROM f),
+film AS (SELECT page_no, fetched_at, rec.id AS id, rec.popularity AS p, try_cast(rec.numeroVotos AS BIGINT) AS v FROM r
+         WHERE rec.id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY page_no, fetched_at, rec.id ORDER BY position) = 1),
+s AS (SELECT page_no, min(fetched_at) AS t FROM f GROUP BY page_no)
+SELECT l.page_no, l.fetched_at, l.id, b.p AS popularidade_antes, l.p AS popularidade_depois,
+       b.v AS votos_antes, l.v AS votos_depois
+FROM film l JOIN s ON l.page_no = s.page_no AND l.fetched_at > s.t
+JOIN film b ON b.page_no = s.page_no AND b.fetched_at = s.t AND b.id = l.id
+WHERE b.p IS DISTINCT FROM l.p OR b.v IS DISTINCT FROM l.v
+"""

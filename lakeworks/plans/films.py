@@ -310,6 +310,27 @@ def generation_ranking(conformed: DataFrame) -> DataFrame:
     )
 
 
+def fastest_rising(raw: DataFrame, genre: str = GENRE, k: int = 10) -> DataFrame:
+    """The k films of a genre that gained the most votes in each load month.
+
+    A film's gain is its highest vote count of the month less that of all earlier months;
+    films without earlier votes have none.
+    """
+    monthly = (
+        genre_lines(raw, genre)
+        .select("id", F.date_format(path_date("source_path"), "yyyy-MM").alias("mes"), try_long("numeroVotos").alias("votos"))
+        .filter(F.col("votos").isNotNull())
+        .groupBy("id", "mes")
+        .agg(F.max("votos").alias("votos_depois"))
+    )
+    earlier = Window.partitionBy("id").orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
+    gains = monthly.withColumn("votos_antes", F.max("votos_depois").over(earlier)).withColumn(
+        "ganho", F.col("votos_depois") - F.col("votos_antes")
+    )
+    best = top_k_per_group(gains.filter(F.col("ganho") > 0), ["mes"], k, [("ganho", False), ("id", True)])
+    return best.select("mes", F.col("rank").cast("int").alias("posicao"), "id", "votos_antes", "votos_depois", "ganho")
+
+
 def vote_quantiles_by_generation(conformed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact film count and approximate median and 90th percentile of votes per generation.
 
@@ -387,6 +408,10 @@ def run_generation_ranking(spark: SparkSession, root: str) -> DataFrame:
     return generation_ranking(_conformed(spark, root))
 
 
+def run_fastest_rising_romance_films(spark: SparkSession, root: str) -> DataFrame:
+    return fastest_rising(_raw(spark, root))
+
+
 def run_vote_quantiles_by_generation(spark: SparkSession, root: str) -> DataFrame:
     return vote_quantiles_by_generation(_conformed(spark, root))
 

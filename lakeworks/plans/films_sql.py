@@ -142,3 +142,14 @@ SELECT CAST(strptime(regexp_extract(source_path, '[0-9]{4}/[0-9]{2}/[0-9]{2}'),
        count(*) AS linhas
 FROM movies_raw WHERE contains(genero, 'Romance') GROUP BY 1
 """
+
+FASTEST_RISING_FILMS_SQL = r"""
+WITH m AS (SELECT id, replace(regexp_extract(source_path, '(\d{4}/\d{2})/\d{2}/', 1), '/', '-') AS mes,
+                  max(try_cast(numeroVotos AS BIGINT)) AS votos_depois
+           FROM movies_raw WHERE contains(genero, 'Romance') AND try_cast(numeroVotos AS BIGINT) IS NOT NULL GROUP BY ALL),
+g AS (SELECT a.mes, a.id, max(b.votos_depois) AS votos_antes, a.votos_depois, a.votos_depois - max(b.votos_depois) AS ganho
+      FROM m a JOIN m b ON a.id = b.id AND b.mes < a.mes GROUP BY a.mes, a.id, a.votos_depois)
+SELECT mes, CAST(row_number() OVER (PARTITION BY mes ORDER BY ganho DESC, id) AS INTEGER) AS posicao,
+       id, votos_antes, votos_depois, ganho
+FROM g WHERE ganho > 0 QUALIFY posicao <= 10
+"""

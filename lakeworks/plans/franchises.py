@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from lakeworks.functions.paths import path_date
 from lakeworks.functions.text import name_words
 from lakeworks.operators.aggregates import exact_mean, pick_one
 from lakeworks.session import read_named, run_dir
-from lakeworks.sources.sinks import write_dated, write_tables
+from lakeworks.sources.files import read_json_records
+from lakeworks.sources.sinks import write_dated, write_json_chunks, write_tables
 
 MONEY = ["orcamento", "receita", "bilheteira"]
 DETAIL_FIELDS = [
@@ -215,3 +217,11 @@ def run_refined_franchise_films(spark: SparkSession, root: str, lake: str | None
     lake = lake or run_dir(spark, "refined_franchise_films")
     paths = write_tables({"dim_filmes": franchise_films(read_named(spark, root, "detail_records"))}, f"{lake}/refined")
     return spark.read.parquet(paths["dim_filmes"])
+
+
+def run_raw_detail_records(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Land detail records as JSON files of at most 100 under today's folder; returns the rows read back."""
+    records = read_named(spark, root, "detail_records").select(*DETAIL_FIELDS, "source_path")
+    path = f"{lake or run_dir(spark, 'raw_detail_records')}/raw/api/json/{date.today():%Y/%m/%d}"
+    write_json_chunks(records, path)
+    return read_json_records(spark, path, records.schema)

@@ -64,3 +64,9 @@ FROM (SELECT franquia, id, unnest(generos) AS genero FROM ({RECORDS_SQL}))
 WHERE genero IS NOT NULL AND genero <> 'Não Disponível'
 GROUP BY 1, 2
 """
+
+DETAIL_RECORDS_SQL = """
+SELECT id, titulo, data_lancamento, nota_media, popularidade, id_imdb, orcamento, receita, bilheteira,
+       pais_producao, sinopse, generos, source_path
+FROM detail_records
+"""

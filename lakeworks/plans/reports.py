@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.hashing import with_uniform_choice, with_uniform_int, with_weighted_label
 from lakeworks.functions.labels import people_generation
-from lakeworks.operators.aggregates import arg_max
+from lakeworks.operators.aggregates import arg_max, word_count
 from lakeworks.operators.ranking import number_rows, top_k, top_k_per_group
 from lakeworks.operators.sets import consolidate
 from lakeworks.session import materialize
 from lakeworks.sources.catalog import sql_over
-from lakeworks.sources.files import read_delimited
+from lakeworks.sources.files import read_delimited, read_lines
 from lakeworks.sources.sinks import snapshot, write_delimited
 
 # ------------------------------------------------------------------ sales runs
@@ -70,6 +70,11 @@ def sales_run_report(
 # ---------------------------------------------------------------- grade means
 
 
+def line_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Words of the text files under ``path``, split at single spaces, with their number of occurrences."""
+    return word_count(read_lines(spark, path), "value").withColumnRenamed("n", "count")
+
+
 def best_n_mean(grades: DataFrame, student: str = "student", grade: str = "grade", n: int = 3) -> DataFrame:
     """Each student's ``n`` best grades, descending, and their sum divided by ``n`` to 2 places.
 

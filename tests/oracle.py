@@ -25,6 +25,8 @@ TABLES = [
     "orders",
     "lineitem",
     "nation",
+    "feed_refetches",
+    "documents",
 ]
 
 

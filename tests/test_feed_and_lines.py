@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.plans import feed, feed_sql, raw_lines, raw_lines_sql, reports
+from lakeworks.plans import feed, feed_sql, films, films_sql, franchises, franchises_sql, raw_lines, raw_lines_sql, reports
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -13,6 +13,9 @@ CASES = [
     (feed.run_most_popular_per_load_date, feed_sql.MOST_POPULAR_PER_LOAD_DATE_SQL),
     (feed.run_feed_genre_popularity, feed_sql.FEED_GENRE_POPULARITY_SQL),
     (feed.run_listing_source_coverage, feed_sql.LISTING_SOURCE_COVERAGE_SQL),
+    (feed.run_feed_refetch_changes, feed_sql.FEED_REFETCH_CHANGES_SQL),
+    (films.run_fastest_rising_romance_films, films_sql.FASTEST_RISING_FILMS_SQL),
+    (franchises.run_raw_detail_records, franchises_sql.DETAIL_RECORDS_SQL),
     (raw_lines.run_raw_load_dates, raw_lines_sql.RAW_LOAD_DATES_SQL),
     (raw_lines.run_movies_raw_quality, raw_lines_sql.MOVIES_RAW_QUALITY_SQL),
     (raw_lines.run_actor_film_counts, raw_lines_sql.ACTOR_FILM_COUNTS_SQL),
@@ -73,3 +76,9 @@ def test_students_with_null_grades_stay(spark):
     grades = spark.createDataFrame([(1, 9.0), (1, None), (2, None)], "student long, grade double")
     got = {r.student: (r.best, r.media) for r in reports.best_n_mean(grades).collect()}
     assert got == {1: ([9.0], 3.0), 2: ([], 0.0)}
+
+
+def test_words_of_text_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("a  b\r\nA b\n\n".encode())
+    got = {r["word"]: r["count"] for r in reports.line_word_counts(spark, str(tmp_path)).collect()}
+    assert got == {"a": 1, "": 2, "b": 2, "A": 1}
