@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
+import numpy as np
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -14,6 +15,9 @@ END_ID = 1
 #: Words remembered by each Python worker (about 200 bytes each).
 CACHED_WORDS = 500_000
 CHUNK_CHARS = 1 << 20
+#: Stands between words that are tokenized together.
+MARK = "~"
+WORDS_AT_ONCE = 256
 
 
 def word_tokenizer() -> str:
@@ -33,6 +37,25 @@ def _chunks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _word_ids(tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.
+
+    Words are tokenized in runs with a mark between them, which takes less time than one
+    call each; those that hold the mark themselves are tokenized alone.
+    """
+    encode = lambda texts: [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    (mark,) = encode([MARK])[0]
+    alone = [word for word in words if MARK in word]
+    yield from zip(alone, (ids.tobytes() for ids in encode(alone)))
+    plain = [word for word in words if MARK not in word]
+    runs = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+    for run, ids in zip(runs, encode([f" {MARK} ".join([*run, ""]) for run in runs])):
+        data, start = ids.tobytes(), 0
+        for word, end in zip(run, (4 * np.flatnonzero(ids == mark)).tolist(), strict=True):
+            yield word, data[start:end]
+            start = end + 4
+
+
 @cache
 def encoder(path: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit integers.
@@ -55,8 +78,8 @@ def encoder(path: str) -> Callable[[str | None], bytes]:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-                known[word] = array("I", found.ids).tobytes()
+            if new:
+                known.update(_word_ids(tokenizer, new))
             parts.append(b"".join([known[word] for word in words]))
         return b"".join(parts)
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lakeworks.llm import archives, near_duplicates, packing, repeats, token_files
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.tokens import word_tokenizer
+from lakeworks.llm.tokens import encoder, word_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +21,12 @@ def ids(texts):
     return {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
 
 
+@pytest.mark.parametrize("text", ["~", "a~b ~ c~ ~~", " x  y\n\nz ", "don't 4.5 É İx", "tab\there\r\nend", "", " ".join(f"w{i}ord" for i in range(700))])
+def test_words_tokenized_in_runs_match_whole_texts(text):
+    expected = Tokenizer.from_file(word_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder(word_tokenizer())(text), "<u4").tolist() == expected
+
+
 def test_packed_integers_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     for size in range(len(numbers) + 1):
