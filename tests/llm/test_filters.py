@@ -83,6 +83,16 @@ def test_benchmark_passages_are_found(spark, docs, no_docs):
     assert decontamination.decontamination_report(no_docs, benchmark).count() == 0
 
 
+def test_windows_are_found_at_every_place(spark):
+    # Items of 13 words and fewer, each at all places that the steps of the scan can treat differently.
+    items = [(size, sentence(200 + size, size)) for size in (1, 2, 6, 12, 13)]
+    texts = [f"{sentence(90, before)} {item} {sentence(91, after)}" for before in range(15) for after in (0, 1, 20) for _, item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    report = {r.doc_id: (r.n_hit, r.n_items) for r in decontamination.decontamination_report(docs, benchmark).collect()}
+    assert report == {i: (items[i % 5][0], 1) for i in range(len(texts))}
+
+
 def test_identifiers_by_pattern_and_by_context(spark, no_docs):
     # Made-up identifiers. The context "write to" introduces addresses, then one without a dot.
     rows = [(i, f"é. please write to user{i}@mail{i}.example.com today") for i in range(8)]
