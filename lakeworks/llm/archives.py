@@ -50,8 +50,11 @@ def _batches(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
     yield batch()
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
+def _split(with_data: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(rows(batches), CHUNKS)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for page, url, html in zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), batch["html"]):
                 payload, digest = memoryview((html.as_py() or "").encode()), hashlib.sha256()
@@ -59,33 +62,30 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     data = payload[at : at + CHUNK_BYTES]
                     digest.update(data)
                     end = at + len(data)
-                    yield page, url, chunk, bytes(data), end, digest.hexdigest(), end == len(payload)
+                    yield page, url, chunk, bytes(data) if with_data else None, end, digest.hexdigest(), end == len(payload)
+
+    return run
+
 
-    return _batches(rows(), CHUNKS)
+def record_chunks(pages: DataFrame, with_data: bool = True) -> DataFrame:
+    """Pages as rows of record id and chunk number, with the size and digest of the payload so far. A null page is empty."""
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_split(with_data), CHUNKS)
 
 
-def record_chunks(pages: DataFrame) -> DataFrame:
-    """Pages as chunk rows, each with the record's type and the page it revisits.
+def record_heads(pages: DataFrame) -> DataFrame:
+    """Per page one row with the size and digest of its payload, its record type and the page it revisits.
 
     Of records with equal payloads of at least 100 bytes the one with the smallest
-    ``page_id`` is the response; the others are revisits and keep only their first row,
-    without data but with the size and digest of the payload. A null page is empty.
+    ``page_id`` is the response; the others are revisits. The rows look like chunks with
+    the number -1, so that they sort before the data of their record.
     """
-    chunks = materialize(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_split, CHUNKS))
-    totals = chunks.filter("last").select("page_id", F.col("n_bytes").alias("size"), F.col("digest").alias("whole"))
-    stored = totals.filter(F.col("size") >= MIN_SHARED_BYTES).groupBy("whole").agg(F.min("page_id").alias("first"))
-    records = totals.join(stored, "whole", "left").withColumn(
-        "refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    )
-    revisit = F.col("refers_to").isNotNull()
-    return (
-        chunks.join(records.select("page_id", "size", "whole", "refers_to"), "page_id")
-        .filter(~revisit | (F.col("chunk") == 0))
-        .select(
-            "page_id", "url", "chunk", F.when(~revisit, F.col("data")).alias("data"), "size", "whole",
-            (revisit | F.col("last")).alias("last"),
-            F.when(revisit, "revisit").otherwise("response").alias("record_type"), "refers_to",
-        )
+    totals = materialize(record_chunks(pages, with_data=False).filter("last").drop("data", "chunk", "last"))
+    stored = totals.filter(F.col("n_bytes") >= MIN_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"))
+    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
+    return totals.join(stored, "digest", "left").select(
+        "page_id", "url", F.lit(-1).alias("chunk"), F.lit(None).cast("binary").alias("data"), "n_bytes", "digest",
+        refers_to.isNotNull().alias("last"),
+        F.when(refers_to.isNotNull(), "revisit").otherwise("response").alias("record_type"), refers_to.alias("refers_to"),
     )
 
 
@@ -120,10 +120,12 @@ def _write(folder: str):
         with store.open_output_stream(draft, compression=None) as out:
             for batch in batches:
                 for page, url, chunk, data, size, digest, last, kind, refers_to in zip(*(c.to_pylist() for c in batch)):
-                    if chunk == 0:
-                        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+                    if chunk < 0:
+                        packer, revisit = zlib.compressobj(6, zlib.DEFLATED, 31), last
                         out.write(packer.compress(_heads(page, url, size, digest, kind, refers_to)))
                         count += 1
+                    elif revisit:
+                        continue
                     out.write(packer.compress(data or b""))
                     if last:
                         out.write(packer.compress(b"\r\n\r\n") + packer.flush())
@@ -135,13 +137,15 @@ def _write(folder: str):
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write all pages to ``folder`` as WARC files in ascending ``page_id``; returns their paths and record counts.
+    """Write all pages to ``folder`` as WARC files, each in ascending ``page_id``; returns their paths and record counts.
 
     ``folder`` is a URI that every executor can write to. Repeated page ids are not allowed.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    order = record_chunks(pages).repartitionByRange("page_id").sortWithinPartitions("page_id", "chunk")
+    # Payloads are shuffled once, with the heads among them, rather than joined with them first.
+    rows = record_heads(pages).unionByName(record_chunks(pages).drop("url"), allowMissingColumns=True)
+    order = rows.repartition("page_id").sortWithinPartitions("page_id", "chunk")
     return materialize(order.mapInArrow(_write(folder), "path string, records long"))
 
 
@@ -186,8 +190,9 @@ def _read(folder: str):
 
 
 def read_archives(written: DataFrame, folder: str) -> DataFrame:
-    """Chunk rows of the archives whose ``path`` the table lists, one task per few archives."""
-    return written.select("path").repartition("path").mapInArrow(_read(folder), RECORDS)
+    """Chunk rows of the archives whose ``path`` the table lists, one task per archive."""
+    # A given number of partitions: Spark would put short rows like these into one task.
+    return written.select("path").repartition(max(written.count(), 1)).mapInArrow(_read(folder), RECORDS)
 
 
 def run_page_archives(spark: SparkSession, root: str) -> DataFrame:
