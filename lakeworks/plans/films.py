@@ -331,6 +331,49 @@ def fastest_rising(raw: DataFrame, genre: str = GENRE, k: int = 10) -> DataFrame
     return best.select("mes", F.col("rank").cast("int").alias("posicao"), "id", "votos_antes", "votos_depois", "ganho")
 
 
+def enriched_films(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Conformed films with budget, revenue and return from the detail catalog.
+
+    Of the catalog entries with a film's id the most popular is used, ties by smaller id. An
+    amount of 0 is unknown. Films without an entry stay, with nulls.
+    """
+    known = catalog.filter(F.col("imdb_id").isNotNull()).select(
+        "imdb_id",
+        F.when(~F.isnan("popularity"), F.col("popularity")).alias("popularity"),
+        F.col("id").alias("catalogo_id"),
+        F.nullif("budget", F.lit(0)).alias("orcamento"),
+        F.nullif("revenue", F.lit(0)).alias("receita"),
+    )
+    entries = pick_one(known, ["imdb_id"], [("popularity", False), ("catalogo_id", True)])
+    return conformed.join(entries, conformed["id"] == entries["imdb_id"], "left").select(
+        "id", "titulo_original", "ano_lancamento_int", "numero_votos", "nota_media", "catalogo_id", "orcamento", "receita",
+        (F.col("receita") / F.col("orcamento")).alias("retorno"),
+    )
+
+
+def costar_pairs(raw: DataFrame, genre: str = GENRE) -> DataFrame:
+    """Pairs of actors with two or more films of the genre in common, and the number of those films.
+
+    Only actors with two films can be in a pair. A pair must share some film besides the one
+    with the largest cast, so pairs are formed from the other films, and that one, which may
+    hold a large part of all credits, is only looked up for them.
+    """
+    acting = genre_lines(raw, genre).filter(F.col("profissao").isin("actor", "actress") & (F.col("nomeArtista") != MISSING_NAME))
+    credits = materialize(acting.filter(F.col("id").isNotNull()).select("id", F.col("nomeArtista").alias("ator")).distinct())
+    often = credits.groupBy("ator").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("ator")
+    casts = materialize(credits.join(often, "ator"))
+    largest = casts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "id").limit(1).select("id")
+    largest = materialize(largest)
+    others = casts.join(F.broadcast(largest), "id", "left_anti")
+    together = others.select("id", F.col("ator").alias("ator_a")).join(others.select("id", F.col("ator").alias("ator_b")), "id")
+    pairs = together.filter("ator_a < ator_b").groupBy("ator_a", "ator_b").agg(F.count(F.lit(1)).alias("n"))
+    in_largest = casts.join(F.broadcast(largest), "id").select("ator", F.lit(1).alias("dentro"))
+    for side in ("ator_a", "ator_b"):
+        pairs = pairs.join(in_largest.select(F.col("ator").alias(side), F.col("dentro").alias(f"{side}_dentro")), side, "left")
+    both = F.when(F.col("ator_a_dentro").isNotNull() & F.col("ator_b_dentro").isNotNull(), 1).otherwise(0)
+    return pairs.select("ator_a", "ator_b", (F.col("n") + both).alias("filmes")).filter("filmes > 1")
+
+
 def vote_quantiles_by_generation(conformed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact film count and approximate median and 90th percentile of votes per generation.
 
@@ -412,6 +455,14 @@ def run_fastest_rising_romance_films(spark: SparkSession, root: str) -> DataFram
     return fastest_rising(_raw(spark, root))
 
 
+def run_enriched_romance_films(spark: SparkSession, root: str) -> DataFrame:
+    return enriched_films(_conformed(spark, root), read_named(spark, root, "movie_details"))
+
+
+def run_costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return costar_pairs(_raw(spark, root))
+
+
 def run_vote_quantiles_by_generation(spark: SparkSession, root: str) -> DataFrame:
     return vote_quantiles_by_generation(_conformed(spark, root))
 

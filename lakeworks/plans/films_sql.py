@@ -153,3 +153,23 @@ SELECT mes, CAST(row_number() OVER (PARTITION BY mes ORDER BY ganho DESC, id) AS
        id, votos_antes, votos_depois, ganho
 FROM g WHERE ganho > 0 QUALIFY posicao <= 10
 """
+
+ENRICHED_FILMS_SQL = f"""
+WITH entries AS (
+  SELECT imdb_id, id AS catalogo_id, nullif(budget, 0) AS orcamento, nullif(revenue, 0) AS receita
+  FROM movie_details
+  QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY CASE WHEN isnan(popularity) THEN NULL ELSE popularity END
+                             DESC NULLS LAST, id) = 1)
+SELECT c.id, titulo_original, ano_lancamento_int, numero_votos, nota_media, catalogo_id, orcamento, receita,
+       receita / orcamento AS retorno
+FROM ({CONFORMED_FILMS_SQL}) c LEFT JOIN entries e ON e.imdb_id = c.id
+"""
+
+COSTAR_PAIRS_SQL = """
+WITH credits AS (
+  SELECT DISTINCT id, nomeArtista AS ator FROM movies_raw
+  WHERE contains(genero, 'Romance') AND profissao IN ('actor', 'actress') AND nomeArtista <> '\\N')
+SELECT a.ator AS ator_a, b.ator AS ator_b, count(*) AS filmes
+FROM credits a JOIN credits b ON a.id = b.id AND a.ator < b.ator
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

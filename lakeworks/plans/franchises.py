@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.casting import iso_date
 from lakeworks.functions.collections import join_list
-from lakeworks.functions.labels import FRANCHISE_DEFAULT, FRANCHISE_RULES, franchise, label_by_contains
+from lakeworks.functions.labels import FRANCHISE_DEFAULT, FRANCHISE_RULES, franchise, label_by_contains, label_by_regex
 from lakeworks.functions.paths import path_date
 from lakeworks.functions.text import name_words
 from lakeworks.operators.aggregates import exact_mean, pick_one
@@ -149,6 +149,29 @@ def franchise_timeline(recs: DataFrame) -> DataFrame:
     )
 
 
+def budget_correlation(
+    details: DataFrame, rules: Sequence[tuple[str, str]] = FRANCHISE_RULES, default: str = FRANCHISE_DEFAULT
+) -> DataFrame:
+    """Per franchise, the Pearson correlation of budget with box office, popularity and rating.
+
+    ``rules`` are (pattern, label) pairs, of which the first match gives a record's franchise.
+    A record landed in several files counts once. The correlation is null where fewer than two
+    records hold both values, or one of the values never changes.
+    """
+    recs = details.select(*DETAIL_FIELDS).distinct().withColumn("franquia", label_by_regex("titulo", rules, default))
+    values = {"bilheteira": money_double("bilheteira"), "popularidade": F.col("popularidade"), "nota_media": F.col("nota_media")}
+    number = lambda c: F.when(~F.isnan(c), c)
+    pairs = [F.struct(F.lit(name).alias("metrica"), number(value).alias("valor")) for name, value in values.items()]
+    long = recs.select("franquia", number(money_double("orcamento")).alias("x"), F.explode(F.array(*pairs)).alias("m"))
+    both = F.col("x").isNotNull() & F.col("m.valor").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("m.valor"))
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return long.groupBy("franquia", F.col("m.metrica").alias("metrica")).agg(
+        F.count(x).alias("registros"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))).alias("correlacao"),
+    )
+
+
 def name_mentions(
     recs: DataFrame, names: Sequence[str] = MENTION_NAMES, text: str = "sinopse", group: str = "franquia"
 ) -> DataFrame:
@@ -200,6 +223,10 @@ def run_franchise_genre_counts(spark: SparkSession, root: str) -> DataFrame:
     return genre_counts(_records(spark, root))
 
 
+def run_budget_success_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return budget_correlation(read_named(spark, root, "detail_records"))
+
+
 def run_synopsis_name_mentions(spark: SparkSession, root: str) -> DataFrame:
     return name_mentions(_records(spark, root))
 

@@ -70,3 +70,19 @@ SELECT id, titulo, data_lancamento, nota_media, popularidade, id_imdb, orcamento
        pais_producao, sinopse, generos, source_path
 FROM detail_records
 """
+
+BUDGET_CORRELATION_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN contains(titulo, 'Crepúsculo') THEN 'Crepúsculo' ELSE 'After' END AS franquia,
+         try_cast(orcamento AS DOUBLE) AS x
+  FROM (SELECT DISTINCT * EXCLUDE (source_path) FROM detail_records)),
+long AS (
+  SELECT franquia, 'bilheteira' AS metrica, x, try_cast(bilheteira AS DOUBLE) AS y FROM r UNION ALL
+  SELECT franquia, 'popularidade', x, popularidade FROM r UNION ALL
+  SELECT franquia, 'nota_media', x, nota_media FROM r),
+numbers AS (SELECT franquia, metrica, CASE WHEN NOT isnan(x) AND NOT isnan(y) THEN x END AS x,
+                   CASE WHEN NOT isnan(x) AND NOT isnan(y) THEN y END AS y FROM long)
+SELECT franquia, metrica, count(x) AS registros,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlacao
+FROM numbers GROUP BY 1, 2
+"""

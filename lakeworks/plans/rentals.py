@@ -8,7 +8,7 @@ car id, after both sides are made distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import key_violations, orphan_keys
@@ -136,6 +136,49 @@ def top_customers(flat: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+ADDRESS = ["cidadeCliente", "estadoCliente", "paisCliente"]
+
+
+def customer_history(flat: DataFrame) -> DataFrame:
+    """Versions of each customer's address with the dates between which each held.
+
+    A version starts where a rental's address differs from that of the rental before. A few
+    customers hold most rentals, so rentals are compared within each customer's months, and
+    the months are then linked by their last address. Only the starts of versions, which are
+    few, are ordered per customer.
+    """
+    dated = flat.distinct().withColumn("dia", F.expr("try_to_date(dataLocacao, 'yyyy-MM-dd')")).filter(F.col("dia").isNotNull())
+    rows = dated.select(
+        "idCliente", F.trunc("dia", "month").alias("mes"), F.struct(*ADDRESS).alias("endereco"),
+        F.struct("dia", "horaLocacao", "idLocacao", *ADDRESS).alias("ordem"),
+    )
+    rows = materialize(rows)
+    months = rows.groupBy("idCliente", "mes").agg(F.count(F.lit(1)).alias("n"), F.max("ordem").alias("ultimo"))
+    by_month, customer = Window.partitionBy("idCliente").orderBy("mes"), Window.partitionBy("idCliente")
+    months = months.select(
+        F.col("idCliente").alias("cliente"),
+        F.col("mes").alias("mes_"),
+        F.lag(F.struct(*[F.col(f"ultimo.{c}") for c in ADDRESS])).over(by_month).alias("endereco_antes"),
+        (F.sum("n").over(by_month) - F.col("n")).alias("antes"),
+        F.sum("n").over(customer).alias("total"),
+    )
+    in_month = Window.partitionBy("idCliente", "mes").orderBy("ordem")
+    placed = rows.withColumns({"lugar": F.row_number().over(in_month), "anterior": F.lag("endereco").over(in_month)})
+    linked = placed.join(months, placed["idCliente"].eqNullSafe(months["cliente"]) & (placed["mes"] == months["mes_"]))
+    before = F.when(F.col("lugar") == 1, F.col("endereco_antes")).otherwise(F.col("anterior"))
+    starts = linked.filter(~before.eqNullSafe(F.col("endereco"))).withColumn("lugar", F.col("antes") + F.col("lugar"))
+    versions = Window.partitionBy("idCliente").orderBy("lugar")
+    return starts.select(
+        "idCliente",
+        F.row_number().over(versions).alias("versao"),
+        "endereco.*",
+        F.col("ordem.dia").alias("valido_de"),
+        F.lead("ordem.dia").over(versions).alias("valido_ate"),
+        (F.lead("lugar").over(versions) - F.col("lugar")).alias("locacoes"),
+        (F.col("total") + 1 - F.col("lugar")).alias("restantes"),
+    ).withColumn("locacoes", F.coalesce("locacoes", "restantes")).drop("restantes")
+
+
 # ---------------------------------------------------------------- jobs on tables
 
 
@@ -159,6 +202,10 @@ def run_rental_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return rental_key_violations(normalize_rentals(_flat(spark, root)))
 
 
+def run_rental_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customer_history(_flat(spark, root))
+
+
 def run_rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_month(_flat(spark, root))
 

@@ -50,3 +50,22 @@ SELECT CAST(row_number() OVER (ORDER BY locacoes DESC, idCliente) AS INTEGER) AS
 FROM (SELECT idCliente, count(DISTINCT idLocacao) AS locacoes FROM rental_rows GROUP BY idCliente)
 ORDER BY rank LIMIT 10
 """
+
+RENTAL_CUSTOMER_HISTORY_SQL = """
+WITH r AS (
+  SELECT idCliente, cidadeCliente, estadoCliente, paisCliente, CAST(try_strptime(dataLocacao, '%Y-%m-%d') AS DATE) AS dia,
+         row(cidadeCliente, estadoCliente, paisCliente)::VARCHAR AS endereco,
+         row_number() OVER (PARTITION BY idCliente ORDER BY dataLocacao, horaLocacao NULLS FIRST, idLocacao NULLS FIRST,
+                            cidadeCliente NULLS FIRST, estadoCliente NULLS FIRST, paisCliente NULLS FIRST) AS lugar
+  FROM (SELECT DISTINCT * FROM rental_rows) WHERE try_strptime(dataLocacao, '%Y-%m-%d') IS NOT NULL),
+v AS (
+  SELECT *, sum(muda) OVER (PARTITION BY idCliente ORDER BY lugar) AS versao
+  FROM (SELECT *, CASE WHEN endereco IS DISTINCT FROM lag(endereco) OVER (PARTITION BY idCliente ORDER BY lugar)
+                       THEN 1 ELSE 0 END AS muda FROM r)),
+g AS (SELECT idCliente, CAST(versao AS INTEGER) AS versao, any_value(cidadeCliente) AS cidadeCliente,
+             any_value(estadoCliente) AS estadoCliente, any_value(paisCliente) AS paisCliente, min(dia) AS valido_de,
+             count(*) AS locacoes FROM v GROUP BY 1, 2)
+SELECT idCliente, versao, cidadeCliente, estadoCliente, paisCliente, valido_de,
+       lead(valido_de) OVER (PARTITION BY idCliente ORDER BY versao) AS valido_ate, locacoes
+FROM g
+"""

@@ -14,6 +14,8 @@ CASES = [
     (feed.run_feed_genre_popularity, feed_sql.FEED_GENRE_POPULARITY_SQL),
     (feed.run_listing_source_coverage, feed_sql.LISTING_SOURCE_COVERAGE_SQL),
     (feed.run_feed_refetch_changes, feed_sql.FEED_REFETCH_CHANGES_SQL),
+    (films.run_enriched_romance_films, films_sql.ENRICHED_FILMS_SQL),
+    (films.run_costar_pairs, films_sql.COSTAR_PAIRS_SQL),
     (films.run_fastest_rising_romance_films, films_sql.FASTEST_RISING_FILMS_SQL),
     (franchises.run_raw_detail_records, franchises_sql.DETAIL_RECORDS_SQL),
     (raw_lines.run_raw_load_dates, raw_lines_sql.RAW_LOAD_DATES_SQL),

@@ -11,6 +11,7 @@ CASES = [
     (franchises.run_franchise_leaders, franchises_sql.FRANCHISE_LEADERS_SQL),
     (franchises.run_franchise_kpis, franchises_sql.FRANCHISE_KPIS_SQL),
     (franchises.run_franchise_timeline, franchises_sql.FRANCHISE_TIMELINE_SQL),
+    (franchises.run_budget_success_correlation, franchises_sql.BUDGET_CORRELATION_SQL),
     (franchises.run_synopsis_name_mentions, franchises_sql.SYNOPSIS_NAME_MENTIONS_SQL),
     (franchises.run_franchise_genre_counts, franchises_sql.FRANCHISE_GENRE_COUNTS_SQL),
     (franchises.run_trusted_franchise_details, franchises_sql.TRUSTED_FRANCHISE_DETAILS_SQL),

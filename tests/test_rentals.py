@@ -14,6 +14,7 @@ CASES = [
     (rentals.run_rental_car_dimension, rentals_sql.RENTAL_CAR_DIMENSION_SQL),
     (rentals.run_rental_key_violations, rentals_sql.RENTAL_KEY_VIOLATIONS_SQL),
     (rentals.run_rental_totals_by_seller, rentals_sql.RENTAL_TOTALS_BY_SELLER_SQL),
+    (rentals.run_rental_customer_history, rentals_sql.RENTAL_CUSTOMER_HISTORY_SQL),
     (rentals.run_rental_revenue_by_month, rentals_sql.RENTAL_REVENUE_BY_MONTH_SQL),
     (rentals.run_top_customers_by_rentals, rentals_sql.TOP_CUSTOMERS_BY_RENTALS_SQL),
 ]
@@ -34,3 +35,16 @@ def test_fact_has_one_row_per_rental_and_fuel(spark):
     # One car, recorded twice with fuel 1 under different classes, and once with fuel 2.
     cars = spark.createDataFrame([(7, 1, "A"), (7, 1, "B"), (7, 2, "A")], "idCarro long, idCombustivel long, classiCarro string")
     assert sorted(r.idCombustivel for r in rentals.rental_fact(rentals_table, cars).collect()) == [1, 2]
+
+
+def test_address_history_links_months_and_returns(spark, sf001):
+    # Made-up rentals of one customer: A in two months, then B, then A again; one without a readable date.
+    columns = spark.read.parquet(f"{sf001}/rental_rows.parquet").limit(1).drop("idLocacao", "idCliente", "cidadeCliente", "dataLocacao", "horaLocacao")
+    rows = [(1, 5, "A", "2024-01-03"), (2, 5, "A", "2024-02-01"), (3, 5, None, "2024-02-01"), (4, 5, "A", "2024-04-09"), (5, 5, "C", "soon")]
+    made = spark.createDataFrame(rows, "idLocacao long, idCliente long, cidadeCliente string, dataLocacao string")
+    history = rentals.customer_history(made.withColumn("horaLocacao", F.lit("10:00")).crossJoin(columns)).orderBy("versao").collect()
+    assert [(r.versao, r.cidadeCliente, str(r.valido_de), str(r.valido_ate), r.locacoes) for r in history] == [
+        (1, "A", "2024-01-03", "2024-02-01", 2),
+        (2, None, "2024-02-01", "2024-04-09", 1),
+        (3, "A", "2024-04-09", "None", 1),
+    ]
