@@ -27,6 +27,7 @@ TABLES = [
     "nation",
     "feed_refetches",
     "documents",
+    "actor_lines",
 ]
 
 
