@@ -1,9 +1,10 @@
 """Quality rules: robust multivariate outliers among document statistics.
 
-Documents are compared with others of their language and source. Per such cell a
-minimum-covariance-determinant estimate finds the centre and covariance of the densest
-``CORE_SHARE`` of the documents, so that junk cannot widen the estimate that is meant to
-reject it. Documents far from the centre by Mahalanobis distance are rejected.
+Documents are compared with others of their language and source, or with the whole
+language or table where those are few. Per such cell a minimum-covariance-determinant
+estimate finds the centre and covariance of the densest ``CORE_SHARE`` of the documents, so
+that junk cannot widen the estimate that is meant to reject it. Documents far from the
+centre by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -48,22 +49,31 @@ def chi_square(z: float, degrees: int) -> float:
 
 
 def _with_cells(stats: DataFrame) -> DataFrame:
-    """Add ``cell``: the language and source, or only the language, or neither, where rows are few."""
+    """Each document once per cell that it helps to estimate; ``judged`` marks the one it is judged by.
+
+    That is its language and source, or only the language, or the whole table, where rows
+    are few. The wider cells hold all rows of the language or table, those of large sources
+    too, but are left out where they judge nothing.
+    """
     sizes = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    key = lambda *columns: F.to_json(F.struct(*columns))
+    # Nulls are written out, so that a null source is not taken for the whole language.
+    key = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    source, lang, table = key("s.lang", "s.source"), key("s.lang"), F.lit("all")
+    judge = F.when(F.col("n") >= MIN_CELL, source).when(F.col("n_lang") >= MIN_CELL, lang).otherwise(table)
     cells = (
         sizes.alias("s")
         .join(langs.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
         .select(
             F.col("s.lang").alias("cell_lang"),
             F.col("s.source").alias("cell_source"),
-            F.when(F.col("n") >= MIN_CELL, key("s.lang", "s.source"))
-            .when(F.col("n_lang") >= MIN_CELL, key("s.lang"))
-            .otherwise(F.lit("all"))
-            .alias("cell"),
+            judge.alias("judge"),
+            F.explode(F.array(source, lang, table)).alias("cell"),
         )
     )
+    cells = materialize(cells)
+    judges = cells.select(F.col("judge").alias("cell")).distinct()
+    cells = cells.join(judges, "cell", "left_semi").withColumn("judged", F.col("cell") == F.col("judge")).drop("judge")
     same = F.col("lang").eqNullSafe(F.col("cell_lang")) & F.col("source").eqNullSafe(F.col("cell_source"))
     return stats.join(cells, same).drop("cell_lang", "cell_source")
 
@@ -116,18 +126,19 @@ def reject_outliers(stats: DataFrame, key: str = "doc_id") -> DataFrame:
     The start is each cell's medians and quartile spreads; ``STEPS`` concentration steps
     then re-estimate from the core of each cell. Distances are scaled so that their median
     is that of a chi-square variable; rows beyond its quantile at ``TAIL_Z`` standard
-    deviations are outliers. Null languages and sources form cells of their own; small
-    cells are judged with their language, small languages with all rows. Equal rows get
-    equal verdicts. An empty table gives an empty result.
+    deviations are outliers. Null languages and sources form cells of their own. Rows of
+    small cells are judged by the estimate of their whole language, those of small
+    languages by that of all rows. Equal rows get equal verdicts. An empty table gives an
+    empty result.
     """
     names = list(FEATURES)
     keep = [key, *[c for c in STATISTICS if c in stats.columns]]
-    rates = _with_cells(stats).select("cell", *keep, *[c.alias(n) for n, c in transformed().items()])
+    rates = _with_cells(stats).select("cell", "judged", *keep, *[c.alias(n) for n, c in transformed().items()])
     quartiles = rates.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names])
     weight = F.sqrt(F.col("n_words") / (F.col("n_words") + SHRINK_WORDS))
     vectors = materialize(
         rates.join(quartiles, "cell").select(
-            "cell", *keep, *[((F.col(n) - F.col(f"q_{n}")[1]) * weight).alias(f"x{i}") for i, n in enumerate(names)]
+            "cell", "judged", *keep, *[((F.col(n) - F.col(f"q_{n}")[1]) * weight).alias(f"x{i}") for i, n in enumerate(names)]
         )
     )
     spread = {n: (F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0]) / 1.349 for n in names}
@@ -146,7 +157,7 @@ def reject_outliers(stats: DataFrame, key: str = "doc_id") -> DataFrame:
     middle = measured.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle"))
     scale = F.greatest(F.lit(1.0), F.col("middle") / chi_square(0.0, len(names)))
     distance = F.col("d2") / scale
-    return measured.join(middle, "cell").select(
+    return measured.filter("judged").join(middle, "cell").select(
         *keep, distance.alias("distance"), (distance > chi_square(TAIL_Z, len(names))).alias("outlier")
     )
 

@@ -34,6 +34,16 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert not any(judged[1000 + i].kept for i in range(20))
 
 
+def test_rare_sources_are_judged_by_their_language_and_rare_languages_by_all(spark):
+    rows = [(i, sentence(i, 60 + i % 50), "en", "large" if i % 2 else None) for i in range(300)]
+    junk, plain = " ".join(w + "***" for w in sentence(1, 60).split()), sentence(400, 70)
+    rare = [("en", "rare"), ("xx", "large"), (None, None)]
+    rows += [(1000 + i, junk, *cell) for i, cell in enumerate(rare)] + [(2000 + i, plain, *cell) for i, cell in enumerate(rare)]
+    judged = outliers.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows)
+    assert {r.doc_id for r in judged if not r.kept} == {1000, 1001, 1002}
+
+
 def test_rules_on_odd_rows(docs, no_docs):
     judged = {r.doc_id: r for r in outliers.quality_rules(docs).collect()}
     assert len(judged) == docs.count()
