@@ -1,10 +1,11 @@
 """Personal data: fixed patterns, and contexts learned from what they find.
 
 The fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-These are the seeds: the two words before them are candidate contexts. Contexts and the
-identifiers seen in them form a graph, whose sides score each other in turn: a context is
-as good as the identifiers it introduces, an identifier as good as its best context. What
-stands in a context of high confidence is personal data too, in forms no pattern knows.
+These are the seeds: the two words before them are candidate contexts, and so is the last
+word alone where it is a label, such as ``email:`` or ``tel=``. Contexts and the identifiers
+seen in them form a graph, whose sides score each other in turn: a context is as good as
+the identifiers it introduces, an identifier as good as its best context. What stands in a
+context of high confidence is personal data too, in forms no pattern knows.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ PATTERNS = {
 }
 #: Any word with a digit or an at sign may be an identifier.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: A name with a colon or equals sign at the end of the text before an identifier.
+LABEL = r"(\p{L}[\p{L}0-9_-]*+[:=])\s*$"
+#: The part of a candidate word up to its first and last label that is joined to a value, as in ``email=user@host``.
+JOINED_LABELS = (r"^[^\s@]*?[:=](?=[\p{L}0-9+@])", r"^[^\s@]*[:=](?=[\p{L}0-9+@])")
 CONTEXT_CHARS = 60
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
@@ -61,7 +66,8 @@ def _matches(docs: DataFrame, kind: str, pattern: str) -> DataFrame:
     """``doc_id, kind, start, end, found, before`` of every match, in code points of the text.
 
     A text is the stretches between its matches and the matches in turn, so running sums
-    of their lengths give the places.
+    of their lengths give the places. A match that is itself a label, such as ``tel2:``,
+    belongs to the text before the next one.
     """
     body = F.coalesce("text", F.lit(""))
     parts = F.transform(
@@ -69,17 +75,19 @@ def _matches(docs: DataFrame, kind: str, pattern: str) -> DataFrame:
         lambda gap: F.struct(F.char_length(gap).alias("size"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
     )
     both = docs.select("doc_id", F.regexp_extract_all(body, F.lit(pattern), F.lit(0)).alias("all"), parts.alias("gaps"))
-    rows = both.filter(F.size("all") > 0).select("doc_id", F.posexplode(F.arrays_zip("gaps", "all")).alias("nth", "part"))
+    both = both.filter(F.size("all") > 0).withColumn("last", F.concat(F.array(F.lit("")), "all"))
+    rows = both.select("doc_id", F.posexplode(F.arrays_zip("gaps", "all", "last")).alias("nth", "part"))
     rows = rows.filter(F.col("part.all").isNotNull())
     before = Window.partitionBy("doc_id").orderBy("nth")
     end = F.sum(F.col("part.gaps.size") + F.char_length("part.all")).over(before)
+    label = F.when(F.right("part.last", F.lit(1)).isin(":", "="), F.col("part.last")).otherwise("")
     return rows.select(
         "doc_id",
         F.lit(kind).alias("kind"),
         (end - F.char_length("part.all")).alias("start"),
         end.alias("end"),
         F.col("part.all").alias("found"),
-        F.col("part.gaps.before").alias("before"),
+        F.concat(label, "part.gaps.before").alias("before"),
     )
 
 
@@ -89,19 +97,27 @@ def fixed_identifiers(docs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, kinds)
 
 
-def _with_context(found: DataFrame) -> DataFrame:
-    """Add ``context``: the two words before, lower-cased, digits as 0; null where there are fewer."""
-    words = F.regexp_extract(F.lower("before"), r"(\S+\s+\S+)\s*$", 1)
-    words = F.regexp_replace(F.regexp_replace(words, "[0-9]", "0"), r"\s+", " ")
-    return found.withColumn("context", F.when(words != "", words)).drop("before")
+def _with_contexts(found: DataFrame) -> DataFrame:
+    """One row per ``context``, lower-cased, digits as 0: the two words before, and the last one if it is a label."""
+    texts = F.array(*[F.regexp_extract(F.lower("before"), words, 1) for words in (r"(\S+\s+\S+)\s*$", LABEL)])
+    plain = F.transform(texts, lambda words: F.regexp_replace(F.regexp_replace(words, "[0-9]", "0"), r"\s+", " "))
+    return found.withColumn("context", F.explode(F.filter(plain, lambda words: words != ""))).drop("before")
 
 
 def _unknown(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidate words that overlap no known identifier, without punctuation at their ends."""
-    words = _matches(docs, "", CANDIDATE)
-    core = F.regexp_extract("found", r"[\p{L}0-9+@](?:.*[\p{L}0-9])?", 0)
-    start = F.col("start") + F.char_length(F.regexp_extract("found", r"^[^\p{L}0-9+@]*", 0))
-    words = words.select("doc_id", "kind", start.alias("start"), (start + F.char_length(core)).alias("end"), core.alias("found"), "before")
+    """Candidate words that overlap no known identifier, without punctuation at their ends.
+
+    A word that begins with labels comes whole, and as the value after the first and the last of them.
+    """
+    labels = F.array_distinct(F.array(F.lit(""), *[F.regexp_extract("found", label, 0) for label in JOINED_LABELS]))
+    words = _matches(docs, "", CANDIDATE).withColumn("label", F.explode(labels))
+    value = F.substring("found", F.char_length("label") + 1, F.char_length("found"))
+    core = F.regexp_extract(value, r"[\p{L}0-9+@](?:.*[\p{L}0-9])?", 0)
+    start = F.col("start") + F.char_length("label") + F.char_length(F.regexp_extract(value, r"^[^\p{L}0-9+@]*", 0))
+    words = words.select(
+        "doc_id", "kind", start.alias("start"), (start + F.char_length(core)).alias("end"), core.alias("found"),
+        F.concat("before", "label").alias("before"),
+    )
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     is_known = F.col("kind") != ""
     last_end = F.max(F.when(is_known, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,7 +130,6 @@ def _unknown(docs: DataFrame, known: DataFrame) -> DataFrame:
 def _trusted_contexts(seeds: DataFrame, others: DataFrame) -> DataFrame:
     """``context, kind`` of the contexts that introduce identifiers of one kind with high confidence."""
     uses = seeds.select("context", "kind", "found").unionByName(others.select("context", "kind", "found"))
-    uses = uses.filter(F.col("context").isNotNull())
     edges = uses.groupBy("context", "kind", "found").agg(F.count(F.lit(1)).alias("n"))
     enough = (
         edges.filter(F.col("kind") != "").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
@@ -143,9 +158,14 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     known = materialize(fixed_identifiers(texts))
-    others = materialize(_with_context(_unknown(texts, known)))
-    contexts = _trusted_contexts(_with_context(known), others)
-    learned = others.join(contexts, "context").select("doc_id", F.col("new_kind").alias("kind"), "start", "end", "found").distinct()
+    others = materialize(_with_contexts(_unknown(texts, known)))
+    contexts = _trusted_contexts(_with_contexts(known), others)
+    # Of a word found both whole and without its label, the whole word counts.
+    learned = (
+        others.join(contexts, "context").groupBy("doc_id", F.col("new_kind").alias("kind"), "end")
+        .agg(F.min(F.struct("start", "found")).alias("first"))
+        .select("doc_id", "kind", "first.start", "end", "first.found")
+    )
     return known.drop("before").withColumn("learned", F.lit(False)).unionByName(learned.withColumn("learned", F.lit(True)))
 
 

@@ -113,3 +113,16 @@ def test_identifiers_by_pattern_and_by_context(spark, no_docs):
     assert {(r.kind, r.found) for r in found if r.doc_id == 21} == {("card", "4111 1111 1111 1111"), ("ip", "10.0.0.1")}
     assert [(r.doc_id, r.kind, r.found) for r in found if r.learned] == [(20, "email", "user20@intranet")]
     assert identifiers.find_identifiers(no_docs).count() == 0
+
+
+def test_labels_introduce_identifiers_after_varying_words(spark):
+    # Made-up identifiers after labels; no two words before them occur twice.
+    rows = [(i, f"{sentence(i, 5)} {'foo' * i} Email: user{i}@mail{i}.example.com") for i in range(1, 8)]
+    rows += [(10 + i, f"{'bar' * i} mail2=user{i}@mail{i}.example.org") for i in range(1, 8)]
+    rows += [(20, "baz email: user20@intranet"), (21, "email: user21@intranet, gone"), (22, "qux mail3=user22@intranet")]
+    rows += [(23, "mail4: user23@intranet"), (24, "quux note: user24@intranet"), (25, "see (email:user25@intranet)")]
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert all(texts[r.doc_id][r.start : r.end] == r.found for r in found)
+    learned = sorted((r.doc_id, r.kind, r.found) for r in found if r.learned)
+    assert learned == [(i, "email", f"user{i}@intranet") for i in (20, 21, 22, 25)]
