@@ -1,9 +1,10 @@
 """Removal of long byte strings that occur more than once in the corpus.
 
-Suffixes need ordering only through their first 400 bytes, by digits from the most
-significant one down; suffixes still equal then are exactly the repeated windows. Each
-pass hashes a longer part of the windows, groups equal ones, and sends on only those that
-are neither unique nor known to repeat:
+A string repeats if a window of 400 bytes does. Windows are grouped by fingerprints chosen
+from their content, not by a radix sort of suffixes: that would shuffle a row for every
+byte of text, while neighbouring windows mostly share a fingerprint. Each pass hashes a
+longer part of the windows, groups equal ones, and sends on only those that are neither
+unique nor known to repeat:
 
 1. by a string of 200 bytes that each window chooses from its own content, one for a
    hundred windows in a row on average;
