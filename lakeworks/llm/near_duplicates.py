@@ -258,11 +258,28 @@ def near_duplicate_groups(
     )
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of several rows with one id, that with the longest text; rows with a null id all stay."""
+    ids = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = materialize(ids.filter(F.col("n") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(materialize(chosen))
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id; rows with a null id go."""
+    """One document of each group, that with the smallest id.
+
+    An id stands for one document: of several rows with the same id, the one with the
+    longest text is taken. Rows with a null id are compared with nothing and stay.
+    """
+    docs = _one_row_per_id(docs)
     groups = near_duplicate_groups(docs)
     copies = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.filter(F.col("doc_id").isNotNull()).join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
