@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,24 @@ def key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null foreign key has no parent row."""
     return child.filter(F.col(fk).isNotNull()).join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, left_date: str, right_date: str, order: list[str], values: list[str]
+) -> DataFrame:
+    """Add to each row of ``left`` the ``values`` of the last row of ``right`` on or before its date.
+
+    Rows match on ``key``, null matching null; of several on one date the last by ``order``
+    counts (null first). Without an earlier row the values are null. ``right`` is first
+    reduced to one row per key and date, and only the dates that ``left`` asks for are
+    ordered beside them, so a key with very many rows costs no more than its number of dates.
+    """
+    names = {"_key": F.col(key), "_date": F.col(right_date)}
+    last = F.max_by(F.struct(*values), F.struct(*order, *values)).alias("_last")
+    known = right.filter(F.col(right_date).isNotNull()).groupBy(*(c.alias(n) for n, c in names.items())).agg(last)
+    asked = left.select(F.col(key).alias("_key"), F.col(left_date).alias("_date")).distinct()
+    line = known.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("_key").orderBy("_date", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = line.withColumn("_last", F.last("_last", ignorenulls=True).over(so_far)).filter("_asked").drop("_asked")
+    same = left[key].eqNullSafe(found["_key"]) & left[left_date].eqNullSafe(found["_date"])
+    return left.join(found, same, "left").select(left["*"], "_last.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import key_violations, orphan_keys
+from lakeworks.operators.joins import as_of_join, key_violations, orphan_keys
 from lakeworks.operators.ranking import top_k
 from lakeworks.session import materialize, read_named, run_dir
 from lakeworks.sources.sinks import write_tables
@@ -147,8 +147,7 @@ def customer_history(flat: DataFrame) -> DataFrame:
     the months are then linked by their last address. Only the starts of versions, which are
     few, are ordered per customer.
     """
-    dated = flat.distinct().withColumn("dia", F.expr("try_to_date(dataLocacao, 'yyyy-MM-dd')")).filter(F.col("dia").isNotNull())
-    rows = dated.select(
+    rows = _dated(flat).select(
         "idCliente", F.trunc("dia", "month").alias("mes"), F.struct(*ADDRESS).alias("endereco"),
         F.struct("dia", "horaLocacao", "idLocacao", *ADDRESS).alias("ordem"),
     )
@@ -179,6 +178,49 @@ def customer_history(flat: DataFrame) -> DataFrame:
     ).withColumn("locacoes", F.coalesce("locacoes", "restantes")).drop("restantes")
 
 
+def _dated(flat: DataFrame) -> DataFrame:
+    """Distinct rentals with a readable date, which becomes ``dia``."""
+    return flat.distinct().withColumn("dia", F.expr("try_to_date(dataLocacao, 'yyyy-MM-dd')")).filter(F.col("dia").isNotNull())
+
+
+def rental_addresses(flat: DataFrame) -> DataFrame:
+    """Two rows per rental: the customer's address on the day the car goes out and on the day it is due back.
+
+    The address on a day is that of the customer's last rental up to then.
+    """
+    rentals = materialize(_dated(flat))
+    moments = F.array(
+        F.struct(F.lit("locacao").alias("momento"), F.col("dia").alias("data")),
+        F.struct(F.lit("devolucao").alias("momento"), F.date_add("dia", F.col("qtdDiaria").cast("int")).alias("data")),
+    )
+    asked = rentals.select("idLocacao", "idCliente", F.explode(moments).alias("m")).select("idLocacao", "m.momento", "idCliente", "m.data")
+    versions = rentals.select("idCliente", "dia", "horaLocacao", "idLocacao", *ADDRESS)
+    found = as_of_join(asked, versions, "idCliente", "data", "dia", ["horaLocacao", "idLocacao"], ADDRESS)
+    return found.withColumnsRenamed(dict(zip(ADDRESS, ("cidade", "estado", "pais"))))
+
+
+def car_occupancy(flat: DataFrame) -> DataFrame:
+    """Per car and month, the days on which it is out, those on which it is booked twice, and the share of days out.
+
+    A rental holds its car for ``qtdDiaria`` days from its date on. Days are counted per car
+    and day first, which spreads a car with very many rentals over its days.
+    """
+    held = _dated(flat).filter(F.col("qtdDiaria") > 0)
+    last = F.date_add("dia", F.col("qtdDiaria").cast("int") - 1)
+    days = held.select("idCarro", F.explode(F.sequence("dia", last)).alias("dia")).groupBy("idCarro", "dia").agg(F.count(F.lit(1)).alias("n"))
+    month = F.trunc("dia", "month")
+    per_month = days.groupBy("idCarro", month.alias("inicio")).agg(
+        F.count(F.lit(1)).cast("int").alias("dias_ocupados"), F.count_if(F.col("n") > 1).cast("int").alias("dias_em_conflito")
+    )
+    return per_month.select(
+        "idCarro",
+        F.date_format("inicio", "yyyy-MM").alias("mes"),
+        "dias_ocupados",
+        "dias_em_conflito",
+        (F.col("dias_ocupados") / F.dayofmonth(F.last_day("inicio"))).alias("ocupacao"),
+    )
+
+
 # ---------------------------------------------------------------- jobs on tables
 
 
@@ -206,6 +248,14 @@ def run_rental_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(_flat(spark, root))
 
 
+def run_rental_addresses_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return rental_addresses(_flat(spark, root))
+
+
+def run_car_occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return car_occupancy(_flat(spark, root))
+
+
 def run_rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_month(_flat(spark, root))
 

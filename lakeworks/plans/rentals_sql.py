@@ -69,3 +69,27 @@ SELECT idCliente, versao, cidadeCliente, estadoCliente, paisCliente, valido_de,
        lead(valido_de) OVER (PARTITION BY idCliente ORDER BY versao) AS valido_ate, locacoes
 FROM g
 """
+
+RENTAL_ADDRESSES_AS_OF_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, CAST(try_strptime(dataLocacao, '%Y-%m-%d') AS DATE) AS dia FROM rental_rows
+  WHERE try_strptime(dataLocacao, '%Y-%m-%d') IS NOT NULL),
+m AS (
+  SELECT idLocacao, 'locacao' AS momento, idCliente, dia AS data FROM r
+  UNION ALL SELECT idLocacao, 'devolucao', idCliente, CAST(dia + CAST(qtdDiaria AS INTEGER) AS DATE) FROM r)
+SELECT m.*, v.cidadeCliente AS cidade, v.estadoCliente AS estado, v.paisCliente AS pais
+FROM m LEFT JOIN LATERAL (
+  SELECT r.* FROM r WHERE r.idCliente IS NOT DISTINCT FROM m.idCliente AND r.dia <= m.data
+  ORDER BY dia DESC, horaLocacao DESC NULLS LAST, idLocacao DESC NULLS LAST LIMIT 1) v ON true
+"""
+
+CAR_OCCUPANCY_BY_MONTH_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, CAST(try_strptime(dataLocacao, '%Y-%m-%d') AS DATE) AS dia FROM rental_rows
+  WHERE try_strptime(dataLocacao, '%Y-%m-%d') IS NOT NULL AND qtdDiaria > 0),
+d AS (SELECT idCarro, dia + CAST(unnest(range(CAST(qtdDiaria AS BIGINT))) AS INTEGER) AS dia FROM r),
+n AS (SELECT idCarro, dia, count(*) AS n FROM d GROUP BY 1, 2)
+SELECT idCarro, strftime(dia, '%Y-%m') AS mes, CAST(count(*) AS INTEGER) AS dias_ocupados,
+       CAST(count(*) FILTER (n > 1) AS INTEGER) AS dias_em_conflito, count(*) / day(last_day(any_value(dia))) AS ocupacao
+FROM n GROUP BY 1, 2
+"""

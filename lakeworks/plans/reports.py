@@ -183,13 +183,14 @@ def born_after_counts(people: DataFrame, year: int = 2000, key: str = "key", see
 
 
 def priciest_books(books: DataFrame, authors: DataFrame, publishers: DataFrame, k: int = 10) -> DataFrame:
-    """The k dearest books with author and publisher; ties by smaller book id.
+    """The k dearest books with author and publisher, dearest first; ties by smaller book id.
 
     Every book competes: author and publisher are left joins, null when unknown.
     """
     best = top_k(books, k, [("Valor", False), ("CodLivro", True)], rank=None)
     named = best.join(authors, "CodAutor", "left").join(publishers, "CodEditora", "left")
-    return named.select("CodLivro", "NomeLivro", "CodAutor", "NomeAutor", "Valor", "CodEditora", "NomeEditora")
+    columns = ["CodLivro", "NomeLivro", "CodAutor", "NomeAutor", "Valor", "CodEditora", "NomeEditora"]
+    return named.select(columns).orderBy(F.desc("Valor"), "CodLivro")
 
 
 def books_per_publisher(books: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lakeworks.sources.files import (
     read_table,
     with_file_path,
 )
-from lakeworks.sources.pages import read_pages
+from lakeworks.sources.pages import read_pages, stream_pages
 from lakeworks.sources.sinks import (
     land_raw,
     snapshot,
@@ -27,6 +27,7 @@ __all__ = [
     "read_json_records",
     "read_lines",
     "read_pages",
+    "stream_pages",
     "read_table",
     "register_table",
     "snapshot",

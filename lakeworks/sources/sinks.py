@@ -102,6 +102,25 @@ def remove_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def publish_in_order(spark: SparkSession, staging: str, target: str, prefix: str) -> int:
+    """Move the files of a sorted write into ``target``, so that a file stream takes them in that order.
+
+    Names begin with ``prefix`` and the file's number. Modification times rise from file to
+    file, and start after those of the files already there. Returns the number of files.
+    """
+    fs, base = _hadoop_fs(spark, staging)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = lambda folder: [st for st in fs.listStatus(folder) if st.isFile() and st.getPath().getName()[0] not in "_."]
+    staged = sorted(files(base), key=lambda st: st.getPath().getName())
+    after = max((st.getModificationTime() for st in [*staged, *files(new_path(target))]), default=0)
+    for number, status in enumerate(staged):
+        source, moved = status.getPath(), new_path(f"{target}/{prefix}-{number:08d}-{status.getPath().getName()}")
+        fs.setTimes(source, after + number + 1, -1)
+        if not fs.rename(source, moved):
+            raise OSError(f"could not move {source.toString()} to {moved.toString()}")
+    return len(staged)
+
+
 def publish_partitions(
     spark: SparkSession,
     staging: str,

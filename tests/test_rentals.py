@@ -15,6 +15,8 @@ CASES = [
     (rentals.run_rental_key_violations, rentals_sql.RENTAL_KEY_VIOLATIONS_SQL),
     (rentals.run_rental_totals_by_seller, rentals_sql.RENTAL_TOTALS_BY_SELLER_SQL),
     (rentals.run_rental_customer_history, rentals_sql.RENTAL_CUSTOMER_HISTORY_SQL),
+    (rentals.run_rental_addresses_as_of, rentals_sql.RENTAL_ADDRESSES_AS_OF_SQL),
+    (rentals.run_car_occupancy_by_month, rentals_sql.CAR_OCCUPANCY_BY_MONTH_SQL),
     (rentals.run_rental_revenue_by_month, rentals_sql.RENTAL_REVENUE_BY_MONTH_SQL),
     (rentals.run_top_customers_by_rentals, rentals_sql.TOP_CUSTOMERS_BY_RENTALS_SQL),
 ]
@@ -48,3 +50,22 @@ def test_address_history_links_months_and_returns(spark, sf001):
         (2, None, "2024-02-01", "2024-04-09", 1),
         (3, "A", "2024-04-09", "None", 1),
     ]
+
+
+def test_rentals_carry_the_address_of_their_days(spark):
+    # Made-up rentals: customer 1 moves between two rentals of 5 March, and customer 2 while the car is out.
+    columns = "idLocacao long, idCliente long, dataLocacao string, horaLocacao string, qtdDiaria long, cidadeCliente string, estadoCliente string, paisCliente string"
+    rows = [
+        (1, 1, "2024-03-01", "10:00", 4, "A", None, "BR"),
+        (2, 1, "2024-03-05", "09:00", 1, "A", None, "BR"),
+        (3, 1, "2024-03-05", "11:00", 2, "B", "SP", "BR"),
+        (4, 2, "2024-03-01", None, 30, "C", "RJ", "BR"),
+        (5, 2, "2024-03-20", "08:00", 0, "D", "RJ", "BR"),
+        (6, None, "2024-03-20", "08:00", 1, "E", None, None),
+        (7, 2, "soon", "08:00", 1, "F", None, None),
+    ]
+    got = rentals.rental_addresses(spark.createDataFrame(rows, columns)).collect()
+    cities = {(r.idLocacao, r.momento): r.cidade for r in got}
+    expected = {1: ("A", "B"), 2: ("B", "B"), 3: ("B", "B"), 4: ("C", "D"), 5: ("D", "D"), 6: ("E", "E")}
+    assert cities == {(i, m): city for i, both in expected.items() for m, city in zip(("locacao", "devolucao"), both)}
+    assert len(got) == 12

@@ -6,6 +6,7 @@ import functools
 import glob
 import gzip
 import json
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ import pytest
 
 from lakeworks.sources.catalog import sql_over
 from lakeworks.sources.files import file_manifest, read_delimited, read_json_records, read_lines
-from lakeworks.sources.pages import read_pages
+from lakeworks.sources.pages import read_pages, stream_pages
 from lakeworks.sources.sinks import snapshot, write_delimited, write_json_chunks, write_report_lines
 
 
@@ -114,6 +115,33 @@ def test_read_pages_has_no_page_limit(spark, tmp_path):
     assert got.select("id").distinct().count() == 501
 
 
+def test_stream_of_pages_resumes_after_the_last_one(spark, tmp_path):
+    # Made-up feed that grows from 3 to 8 pages between two runs; page 2 is empty, page 3 has a null record.
+    def publish(total):
+        for page in range(1, total + 1):
+            records = [] if page == 2 else [{"id": f"tt{page}", "popularity": math.nan}, None][: 2 if page == 3 else 1]
+            (tmp_path / f"{page}.json").write_text(json.dumps({"total_pages": total, "results": records}))
+
+    fetch = functools.partial(fetch_from_files, str(tmp_path))
+    options = {"path": str(tmp_path / "out"), "checkpointLocation": str(tmp_path / "progress")}
+
+    def run():
+        stream = stream_pages(spark, fetch, pages_per_task=2)
+        stream.writeStream.format("parquet").options(**options).trigger(availableNow=True).start().awaitTermination()
+        return sorted((r.page_no, r.position, r.id) for r in spark.read.schema(stream.schema).parquet(options["path"]).collect())
+
+    publish(3)
+    assert run() == [(1, 1, "tt1"), (3, 1, "tt3"), (3, 2, None)]
+    publish(8)
+    (tmp_path / "6.json").rename(tmp_path / "late.json")  # a page that cannot be read must not be skipped
+    with pytest.raises(Exception):
+        run()
+    (tmp_path / "late.json").rename(tmp_path / "6.json")
+    expected = [(1, 1, "tt1"), (3, 1, "tt3"), (3, 2, None), *((p, 1, f"tt{p}") for p in range(4, 9))]
+    assert run() == expected and run() == expected
+    assert sorted((r.page_no, r.position, r.id) for r in read_pages(spark, fetch).collect()) == expected
+
+
 def test_register_table_keeps_a_managed_table(spark, tmp_path):
     from lakeworks.sources.catalog import register_table
 
