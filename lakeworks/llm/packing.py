@@ -117,8 +117,8 @@ def _cut(path: str, capacity: int, end_id: int, with_ids: bool):
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4

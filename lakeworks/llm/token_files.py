@@ -47,7 +47,7 @@ def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [encode(text.as_py()) + end for text in batch["text"]]
+            ids = [ids + end for ids in encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
@@ -97,10 +97,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ranks[order] = np.arange(len(order))
     spark = docs.sparkSession
     spark.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
-    packed = ids.mapInArrow(_pack(ranks), "doc_id long, n_tokens long, control binary, data binary")
     (
-        packed.repartitionByRange("doc_id")
+        ids.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
+        .mapInArrow(_pack(ranks), "doc_id long, n_tokens long, control binary, data binary")
         .withColumns({"shard": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
         .write.option("compression", "zstd")
         .parquet(f"{path}/tokens")

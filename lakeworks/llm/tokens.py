@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -15,9 +15,11 @@ END_ID = 1
 #: Words remembered by each Python worker (about 200 bytes each).
 CACHED_WORDS = 500_000
 CHUNK_CHARS = 1 << 20
+#: Characters of text whose new words are tokenized together.
+GROUP_CHARS = 4 << 20
 #: Stands between words that are tokenized together.
 MARK = "~"
-WORDS_AT_ONCE = 256
+WORDS_AT_ONCE = 64
 
 
 def word_tokenizer() -> str:
@@ -56,31 +58,50 @@ def _word_ids(tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
             start = end + 4
 
 
-@cache
-def encoder(path: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids as little-endian unsigned 32-bit integers.
+def _groups(texts: Iterable[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """Numbered texts in chunks, gathered until they hold GROUP_CHARS characters."""
+    group, chars = [], 0
+    for number, text in enumerate(texts):
+        for chunk in _chunks(text or ""):
+            group.append((number, chunk))
+            chars += len(chunk)
+            if chars >= GROUP_CHARS:
+                yield group
+                group, chars = [], 0
+    yield group
+
 
-    For tokenizers whose tokens never cross white space and do not depend on it: the text
-    is split at spaces and line feeds, and each different word is tokenized once and then
-    remembered, which is several times faster than tokenizing whole texts. A null text is
-    empty.
+@cache
+def encoder(path: str) -> Callable[[Iterable[str | None]], Iterator[bytes]]:
+    """A function from texts to the ids of each as little-endian unsigned 32-bit integers.
+
+    For tokenizers whose tokens never cross white space and do not depend on it: texts are
+    split at spaces and line feeds, and each different word is tokenized once and then
+    remembered, which is several times faster than tokenizing whole texts. Once
+    CACHED_WORDS are known, new ones, which are rare by then, are forgotten after use. A
+    null text is empty.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {"": b""}
 
-    def encode(text: str | None) -> bytes:
-        parts = []
-        for chunk in _chunks(text or ""):
-            words = chunk.replace("\n", " ").split(" ")
-            new = list(set(words).difference(known))
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            if new:
-                known.update(_word_ids(tokenizer, new))
-            parts.append(b"".join([known[word] for word in words]))
-        return b"".join(parts)
+    def encode(texts: Iterable[str | None]) -> Iterator[bytes]:
+        parts, current = [], 0
+        for group in _groups(texts):
+            split = [chunk.replace("\n", " ").split(" ") for _, chunk in group]
+            new = set().union(*split).difference(known)
+            full = len(known) > CACHED_WORDS
+            known.update(_word_ids(tokenizer, list(new)))
+            for (number, _), words in zip(group, split):
+                if number != current:
+                    yield b"".join(parts)
+                    parts, current = [], number
+                parts.append(b"".join([known[word] for word in words]))
+            if full:
+                for word in new:
+                    del known[word]
+        if parts:
+            yield b"".join(parts)
 
     return encode

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lakeworks.llm import archives, near_duplicates, packing, repeats, token_files
+from lakeworks.llm import archives, near_duplicates, packing, repeats, token_files, tokens
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.tokens import encoder, word_tokenizer
 from tests.llm.conftest import sentence
@@ -22,10 +22,21 @@ def ids(texts):
     return {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
 
 
-@pytest.mark.parametrize("text", ["~", "a~b ~ c~ ~~", " x  y\n\nz ", "don't 4.5 É İx", "tab\there\r\nend", "", " ".join(f"w{i}ord" for i in range(700))])
+@pytest.mark.parametrize("text", ["~", "a~b ~ c~ ~~", " x  y\n\nz ", "don't 4.5 É İx", "tab\there\r\nend", "", " ".join(f"w{i}ord" for i in range(700)), "End. END., (end) end's. É. e\u0301, A\u0301! 3. x., İ. ǅ: ß?"])
 def test_words_tokenized_in_runs_match_whole_texts(text):
     expected = Tokenizer.from_file(word_tokenizer()).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder(word_tokenizer())(text), "<u4").tolist() == expected
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(word_tokenizer())([text, None, text])] == [expected, [], expected]
+
+
+def test_tokens_in_small_groups_and_a_full_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 50)
+    monkeypatch.setattr(tokens, "CHUNK_CHARS", 20)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+    texts = [sentence(i, n) for i, n in enumerate([0, 3, 40, 1, 0, 7])]
+    expected = [e.ids for e in Tokenizer.from_file(word_tokenizer()).encode_batch(texts, add_special_tokens=False)]
+    encode = encoder.__wrapped__(word_tokenizer())
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
 
 
 def test_packed_integers_round_trip():
