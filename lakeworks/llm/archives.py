@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.joins import one_row_per_id
 from lakeworks.session import materialize, read_named, run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -139,10 +140,13 @@ def _write(folder: str):
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write all pages to ``folder`` as WARC files, each in ascending ``page_id``; returns their paths and record counts.
 
-    ``folder`` is a URI that every executor can write to. Repeated page ids are not allowed.
+    ``folder`` is a URI that every executor can write to. An id stands for one page: of several
+    rows with the same id the one with the longest html is archived. Rows with a null id are
+    left out.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
+    pages = one_row_per_id(pages.filter(F.col("page_id").isNotNull()), "page_id", "html")
     # Payloads are shuffled once, with the heads among them, rather than joined with them first.
     rows = record_heads(pages).unionByName(record_chunks(pages).drop("url"), allowMissingColumns=True)
     order = rows.repartition("page_id").sortWithinPartitions("page_id", "chunk")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.llm.joins import one_row_per_id
 from lakeworks.session import materialize, read_named
 
 KINDS = ("email", "ip", "card", "phone")
@@ -154,9 +155,10 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
     Rows with ``learned`` false come from the fixed patterns, the others from learned
     contexts; these never overlap the former. Null texts have none. Rows with a null id
-    are left out; ids must be unique.
+    are left out. An id stands for one document: of several rows with the same id the one
+    with the longest text is searched.
     """
-    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    texts = one_row_per_id(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     known = materialize(fixed_identifiers(texts))
     others = materialize(_with_contexts(_unknown(texts, known)))
     contexts = _trusted_contexts(_with_contexts(known), others)

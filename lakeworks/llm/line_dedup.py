@@ -26,24 +26,25 @@ from lakeworks.session import materialize, read_named
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-KEYS = ("high", "low", "doc_id", "line")
+KEYS = ("high", "low", "doc_id", "version", "line")
 
 
 def _line_keys(min_chars: int):
-    """Arrow task function: one row (hash halves, document, line number) per long enough line."""
+    """Arrow task function: one row (hash halves, document and its version, line number) per long enough line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, lines, digests = [], [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            docs, versions, lines, digests = [], [], [], []
+            for doc, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     key = line.strip(WHITE_SPACE)
                     if len(key) >= min_chars:
                         docs.append(doc)
+                        versions.append(version)
                         lines.append(number)
                         digests.append(xxhash.xxh3_128_digest(key.encode().lower()))
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            columns = [halves[:, 0], halves[:, 1], np.array(docs, np.int64), np.array(lines, np.int32)]
+            columns = [halves[:, 0], halves[:, 1], np.array(docs, np.int64), np.array(versions, np.int64), np.array(lines, np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], KEYS)
 
     return run
@@ -56,7 +57,7 @@ def _marked(rows: np.ndarray, min_documents: int, first: bool, last: bool) -> pa
     undecided, with their number of documents on their first row; of the others only the
     rows to drop are returned.
     """
-    high, low, doc, _ = rows
+    high, low, doc, *_ = rows
     new_run = np.ones(len(doc), bool)
     new_run[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
     new_doc = new_run.copy()
@@ -69,7 +70,7 @@ def _marked(rows: np.ndarray, min_documents: int, first: bool, last: bool) -> pa
     out = undecided | drop
     counts = np.where(new_run, documents[run] if len(starts) else 0, 0)
     columns = [*(column[out] for column in rows), undecided[out], counts[out]]
-    columns[3] = columns[3].astype(np.int32)
+    columns[4] = columns[4].astype(np.int32)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEYS, "undecided", "documents"])
 
 
@@ -108,19 +109,20 @@ def _bitmap(dropped: pd.Series) -> pd.Series:
 
 
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Per document that loses lines: ``doc_id`` (long), ``n_dropped`` and the bitmap ``keep``.
+    """Per document that loses lines: ``doc_id`` (long), ``version``, ``n_dropped`` and the bitmap ``keep``.
 
     A line's key is the line without ASCII white space at its ends and with A-Z
     lower-cased. Keys of at least ``min_chars`` characters found in ``min_documents``
     documents or more lose all their lines except those in the largest ``doc_id``. Bit i
     of the decompressed bitmap (most significant bit first) is 1 if line i stays; lines
     past its end stay. Null texts have no long line; rows without an id are never touched
-    and do not count. Repeated rows count as one document.
+    and do not count. Rows with the same id count as one document, but each different text
+    among them has a bitmap of its own; ``version`` is the text's hash.
     """
     lines = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
         .filter(F.col("doc_id").isNotNull())
-        .mapInArrow(_line_keys(min_chars), "high long, low long, doc_id long, line int")
+        .mapInArrow(_line_keys(min_chars), "high long, low long, doc_id long, version long, line int")
     )
     order = ["high", "low", F.col("doc_id").desc()]
     judged = materialize(
@@ -128,18 +130,18 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         .sortWithinPartitions(*order)
         .mapInArrow(
             _judge_runs(min_documents),
-            "high long, low long, doc_id long, line int, undecided boolean, documents long",
+            "high long, low long, doc_id long, version long, line int, undecided boolean, documents long",
         )
     )
     # At most two runs a partition are undecided, so their totals are a few rows.
     undecided = judged.filter("undecided")
     totals = undecided.groupBy("high", "low").agg(F.sum("documents").alias("total"), F.max("doc_id").alias("keeper"))
     late = undecided.join(F.broadcast(totals.filter(F.col("total") >= min_documents)), ["high", "low"])
-    dropped = judged.filter(~F.col("undecided")).select("doc_id", "line").unionByName(
-        late.filter(F.col("doc_id") != F.col("keeper")).select("doc_id", "line")
+    dropped = judged.filter(~F.col("undecided")).select("doc_id", "version", "line").unionByName(
+        late.filter(F.col("doc_id") != F.col("keeper")).select("doc_id", "version", "line")
     )
-    found = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    return found.select("doc_id", F.size("lines").cast("long").alias("n_dropped"), _bitmap("lines").alias("keep"))
+    found = dropped.groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
+    return found.select("doc_id", "version", F.size("lines").cast("long").alias("n_dropped"), _bitmap("lines").alias("keep"))
 
 
 @F.pandas_udf(StringType())
@@ -154,25 +156,39 @@ def _kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
     return pd.Series([kept(t, k) for t, k in zip(text, keep)], dtype=object)
 
 
-def with_kept_lines(docs: DataFrame, bitmaps: DataFrame, name: str = "kept_text") -> DataFrame:
-    """Add the text that the bitmaps leave (a null text as empty), and ``n_dropped``."""
-    found = materialize(
-        bitmaps.select(F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
+def _judged(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """``row`` (the document), ``n_dropped`` and ``kept``, the text that the bitmaps leave (a null text as empty)."""
+    bitmaps = broadcast_if_small(materialize(bitmaps), F.length("keep") + 40)
+    # All columns of a document stay inside one, so none can clash with those joined here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
+    text: Column = F.coalesce(F.col("row.text"), F.lit(""))
+    return rows.join(bitmaps, same, "left").select(
+        "row", F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"), _kept_text(text, F.col("keep")).alias("kept")
+    )
+
+
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """All documents without the lines that ``line_keep_bitmaps`` drops; a column ``n_chars`` follows the text.
+
+    Other columns stay as they are, whatever their names, and so do null texts.
+    """
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    column = lambda name: F.col("row").getField(name)
+    return _judged(docs, line_keep_bitmaps(docs)).select(
+        *[
+            (F.when(F.col("n_dropped") > 0, changed[name]).otherwise(column(name)) if name in changed else column(name)).alias(name)
+            for name in docs.columns
+        ]
     )
-    found = broadcast_if_small(found, F.length("_keep") + 32)
-    joined = docs.join(found, docs["doc_id"] == F.col("_id"), "left")
-    text: Column = F.coalesce(F.col("text"), F.lit(""))
-    return joined.withColumns(
-        {name: _kept_text(text, F.col("_keep")), "n_dropped": F.coalesce(F.col("_dropped"), F.lit(0).cast("long"))}
-    ).drop("_id", "_dropped", "_keep")
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Line counts and the SHA-256 of what stays of every document of the table ``documents``."""
     docs = read_named(spark, root, "documents").select("doc_id", "text")
-    return with_kept_lines(docs, line_keep_bitmaps(docs)).select(
-        "doc_id",
-        F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"),
+    return _judged(docs, line_keep_bitmaps(docs)).select(
+        "row.doc_id",
+        F.size(F.split(F.coalesce("row.text", F.lit("")), "\n")).cast("long").alias("n_lines"),
         "n_dropped",
-        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )

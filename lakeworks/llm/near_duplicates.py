@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.hashing import combined, mixed, shingles, word_hashes
-from lakeworks.llm.joins import broadcast_if_small
+from lakeworks.llm.joins import broadcast_if_small, one_row_per_id
 from lakeworks.session import materialize, read_named
 
 SHINGLE_WORDS = 5
@@ -196,25 +196,41 @@ def _compare(percent: int):
     return run
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Rows ``doc_id, bucket, component, block, low, high``: which documents of a bucket meet in which tile.
+
+    ``members`` has the ``component`` of each document of each bucket. Documents of the
+    bucket's largest component are linked already, so only the others are compared, with
+    each other and with all the rest. Both kinds are cut into blocks of about
+    TILE_DOCUMENTS, and a tile holds two of them. A bucket with few others gives as many rows
+    as it has documents, and a bucket of one component none.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component"))
+    blocks = lambda n: F.ceil(n / TILE_DOCUMENTS).cast("int")
+    mixed_buckets = sizes.groupBy("bucket").agg(largest.alias("main"), F.sum("n").alias("n")).filter(F.col("n") > F.col("main.n"))
+    mixed_buckets = mixed_buckets.select(
+        "bucket", F.col("main.component").alias("main"),
+        blocks(F.col("n") - F.col("main.n")).alias("others"), blocks(F.col("main.n")).alias("mains"),
+    )
+    is_main = F.col("component") == F.col("main")
+    # Blocks of the others come first; every tile has at least one of them.
+    block = F.when(is_main, F.col("others") + F.pmod(F.xxhash64("doc_id"), "mains")).otherwise(F.pmod(F.xxhash64("doc_id"), "others"))
+    meets = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    dealt = members.join(mixed_buckets, "bucket").withColumn("block", block.cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1))).select(
+        "doc_id", "bucket", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+
 def _late_links(buckets: DataFrame, leaders: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links that join components inside buckets which hold documents of several.
 
-    A bucket is cut into blocks of about TILE_DOCUMENTS, and every two blocks meet in one
-    tile. Pairs exist only inside a task; rows are documents, and links that join.
+    Pairs exist only inside a task; rows are documents, and links that join.
     """
     node = components.select(F.col("node").alias("doc_id"), "component")
     members = buckets.join(node, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed_buckets = (
-        members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("low") != F.col("high"))
-        .select("bucket", F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int").alias("blocks"))
-    )
-    dealt = members.join(mixed_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "bucket", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    rows = tiles.join(leaders.select("doc_id", "sketch", "bands").join(sets, "doc_id"), "doc_id")
+    rows = _tiles(members).join(leaders.select("doc_id", "sketch", "bands").join(sets, "doc_id"), "doc_id")
     keys = ["bucket", "low", "high"]
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(percent), "a long, b long")
 
@@ -258,25 +274,13 @@ def near_duplicate_groups(
     )
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of several rows with one id, that with the longest text; rows with a null id all stay."""
-    ids = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated = materialize(ids.filter(F.col("n") > 1).select("doc_id"))
-    if repeated.isEmpty():
-        return docs
-    repeated = broadcast_if_small(repeated)
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
-    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("row.*")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(materialize(chosen))
-
-
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest id.
 
     An id stands for one document: of several rows with the same id, the one with the
     longest text is taken. Rows with a null id are compared with nothing and stay.
     """
-    docs = _one_row_per_id(docs)
+    docs = one_row_per_id(docs)
     groups = near_duplicate_groups(docs)
     copies = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)

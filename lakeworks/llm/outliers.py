@@ -14,6 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.llm.statistics import STATISTICS, text_statistics
 from lakeworks.session import materialize, read_named
 
@@ -21,6 +22,8 @@ from lakeworks.session import materialize, read_named
 #: of a cell where a statistic hardly varies would otherwise reject any document that differs.
 FEATURES = {"word_length": 0.05, "symbol_rate": 0.05, "upper_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.1}
 MIN_CELL = 100
+#: Size of a row of any of the tables with one row per cell.
+CELL_BYTES = 400
 CORE_SHARE = 0.75
 STEPS = 4
 TAIL_Z = 3.0
@@ -73,7 +76,7 @@ def _with_cells(stats: DataFrame) -> DataFrame:
     )
     cells = materialize(cells)
     judges = cells.select(F.col("judge").alias("cell")).distinct()
-    cells = cells.join(judges, "cell", "left_semi").withColumn("judged", F.col("cell") == F.col("judge")).drop("judge")
+    cells = _per_cell(cells.join(judges, "cell", "left_semi").withColumn("judged", F.col("cell") == F.col("judge")).drop("judge"))
     same = F.col("lang").eqNullSafe(F.col("cell_lang")) & F.col("source").eqNullSafe(F.col("cell_source"))
     return stats.join(cells, same).drop("cell_lang", "cell_source")
 
@@ -95,7 +98,12 @@ def _inverse_root(moments: DataFrame) -> DataFrame:
             total = F.lit(1.0) if i == j else -sum((root(i, k) * inverse(k, j) for k in range(j, i)), F.lit(0.0))
             moments = moments.withColumn(f"w{i}_{j}", total / root(i, i))
     weights = [f"w{i}_{j}" for i in range(size) for j in range(i + 1)]
-    return materialize(moments.select("cell", *[f"m{i}" for i in range(size)], *weights))
+    return moments.select("cell", *[f"m{i}" for i in range(size)], *weights)
+
+
+def _per_cell(table: DataFrame) -> DataFrame:
+    """A table of one row per cell, written and marked for broadcast, so that documents stay where they are in joins with it."""
+    return broadcast_if_small(materialize(table), F.lit(CELL_BYTES))
 
 
 def _with_distances(vectors: DataFrame, shape: DataFrame) -> DataFrame:
@@ -103,13 +111,13 @@ def _with_distances(vectors: DataFrame, shape: DataFrame) -> DataFrame:
     size = len(FEATURES)
     off = [F.col(f"x{i}") - F.col(f"m{i}") for i in range(size)]
     rows = [sum((F.col(f"w{i}_{j}") * off[j] for j in range(i + 1)), F.lit(0.0)) for i in range(size)]
-    return vectors.join(shape, "cell").select(*vectors.columns, sum((r * r for r in rows), F.lit(0.0)).alias("d2"))
+    return vectors.join(_per_cell(shape), "cell").select(*vectors.columns, sum((r * r for r in rows), F.lit(0.0)).alias("d2"))
 
 
 def _core_moments(measured: DataFrame) -> DataFrame:
     """Centre and covariance of the ``CORE_SHARE`` of each cell that is nearest to its centre."""
     limits = measured.groupBy("cell").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("limit"))
-    core = measured.join(limits, "cell").filter(F.col("d2") <= F.col("limit"))
+    core = measured.join(_per_cell(limits), "cell").filter(F.col("d2") <= F.col("limit"))
     floors = list(FEATURES.values())
     return core.groupBy("cell").agg(
         *[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(floors))],
@@ -134,7 +142,7 @@ def reject_outliers(stats: DataFrame, key: str = "doc_id") -> DataFrame:
     names = list(FEATURES)
     keep = [key, *[c for c in STATISTICS if c in stats.columns]]
     rates = _with_cells(stats).select("cell", "judged", *keep, *[c.alias(n) for n, c in transformed().items()])
-    quartiles = rates.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names])
+    quartiles = _per_cell(rates.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names]))
     weight = F.sqrt(F.col("n_words") / (F.col("n_words") + SHRINK_WORDS))
     vectors = materialize(
         rates.join(quartiles, "cell").select(
@@ -157,7 +165,7 @@ def reject_outliers(stats: DataFrame, key: str = "doc_id") -> DataFrame:
     middle = measured.groupBy("cell").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle"))
     scale = F.greatest(F.lit(1.0), F.col("middle") / chi_square(0.0, len(names)))
     distance = F.col("d2") / scale
-    return measured.filter("judged").join(middle, "cell").select(
+    return measured.filter("judged").join(_per_cell(middle), "cell").select(
         *keep, distance.alias("distance"), (distance > chi_square(TAIL_Z, len(names))).alias("outlier")
     )
 

@@ -65,16 +65,37 @@ def test_classifier_learns_a_rule_it_did_not_see_the_rows_of(spark, no_docs):
 
 
 def test_shared_lines_stay_in_the_largest_document(docs, texts, no_docs):
-    bitmaps = line_dedup.line_keep_bitmaps(docs)
-    got = {r.doc_id: r for r in line_dedup.with_kept_lines(docs, bitmaps).collect()}
+    got = {r.doc_id: r for r in line_dedup.without_shared_lines(docs).collect()}
     last = max(i for i, text in texts.items() if LONG in text.lower())
     for i, text in texts.items():
         lines = text.split("\n")
         kept = [line for line in lines if i == last or line.strip(SPACE).lower() != LONG]
-        assert (got[i].kept_text, got[i].n_dropped) == ("\n".join(kept), len(lines) - len(kept))
+        assert (got[i].text or "", got[i].bucket) == ("\n".join(kept), 1)
+        assert got[i].n_chars == (len(got[i].text) if len(kept) < len(lines) else 0)
     assert line_dedup.line_keep_bitmaps(no_docs).count() == 0
 
 
+def test_lines_of_repeated_ids_and_columns_of_any_name(spark):
+    schema = "doc_id long, text string, row int, keep int, n_dropped int, _id int, version int, kept int"
+    texts = [(i, f"first {i}\n{LONG}") for i in range(5)] + [(0, f"{LONG}\nsecond"), (0, "keep me\nand me"), (None, LONG), (3, None)]
+    rows = [(*row, 1, 2, 3, 4, 5, 6) for row in texts]
+    got = sorted(map(tuple, line_dedup.without_shared_lines(spark.createDataFrame(rows, schema)).collect()), key=str)
+    expected = [(i, text if i in (None, 4) or text is None else text.replace(LONG, "").strip("\n")) for i, text in texts]
+    assert got == sorted([(*row, 1, 2, 3, 4, 5, 6) for row in expected], key=str)
+
+
+def test_identifiers_of_repeated_rows(spark):
+    # Made-up address, at the same place in two equal rows and elsewhere in a shorter text of the same id.
+    rows = [(1, "mail ana@example.com now"), (1, "mail ana@example.com now"), (1, "a@b.cd"), (None, "a@b.cd")]
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.kind, r.start, r.end) for r in found] == [(1, "email", 5, 20)]
+
+
+def test_documents_are_not_shuffled_by_cell(docs):
+    plan = outliers.quality_rules(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [cell" in plan and "SortMergeJoin [cell" not in plan
+
+
 def test_a_line_of_one_key_spanning_partitions(spark):
     docs = spark.createDataFrame([(i, LONG) for i in range(500)], "doc_id long, text string").repartition(5)
     dropped = line_dedup.line_keep_bitmaps(docs)

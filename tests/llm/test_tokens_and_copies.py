@@ -107,6 +107,25 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
     assert all(ends[i][:2] == ("response", None) for i in (1, 2, 4, 5))
 
 
+def test_archives_of_repeated_and_unnamed_pages(spark, tmp_path):
+    rows = [(1, "http://a", "<p>one</p>")] * 2 + [(1, "http://a", "<p>"), (None, "http://b", "lost"), (2, None, "two")]
+    folder = f"file://{tmp_path}/warc"
+    written = archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    assert {(r.page_id, bytes(r.data)) for r in archives.read_archives(written, folder).collect()} == {(1, b"<p>one</p>"), (2, b"two")}
+
+
+def test_only_documents_outside_the_largest_group_are_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 10)
+    members = [(i, 7, 0) for i in range(400)] + [(1000 + i, 7, 1000 + i) for i in range(2)] + [(i, 8, 0) for i in range(300)]
+    rows = near_duplicates._tiles(spark.createDataFrame(members, "doc_id long, bucket long, component long")).collect()
+    tiles = {}
+    for row in rows:
+        tiles.setdefault((row.low, row.high), set()).add(row.doc_id)
+    assert {r.bucket for r in rows} == {7} and len(rows) <= 400 + 2 * 41
+    assert all(sum({1000, i} <= ids for ids in tiles.values()) == 1 for i in range(400))
+    assert any({1000, 1001} <= ids for (low, high), ids in tiles.items() if low == high)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     def shingles(text):
         words = text.lower().split()
