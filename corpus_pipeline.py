@@ -7,11 +7,10 @@ again, and returns documents with the same columns; the last returns their packe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeworks.llm.additive_model import without_low_quality
 from lakeworks.llm.decontamination import without_contaminated
-from lakeworks.llm.line_dedup import line_keep_bitmaps, with_kept_lines
+from lakeworks.llm.line_dedup import without_shared_lines
 from lakeworks.llm.near_duplicates import without_near_duplicates
 from lakeworks.llm.packing import pack_documents
 from lakeworks.llm.tokens import word_tokenizer
@@ -25,11 +24,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that many documents share, but for one document each."""
-    kept = with_kept_lines(docs, line_keep_bitmaps(docs), "kept_text")
-    changed = {"text": F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("n_dropped") > 0, F.char_length("kept_text")).otherwise(F.col("n_chars")).cast("long")
-    return kept.withColumns(changed).select(docs.columns)
+    return without_shared_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
