@@ -23,6 +23,8 @@ from lakeworks.session import materialize, read_named, run_dir
 #: Byte lengths of the four ids that each control byte stands for, first id in the lowest bits.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 PLACES = np.arange(4, dtype=np.uint8)
+#: Documents whose ids a task holds at a time.
+ROWS_AT_ONCE = 1000
 
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
@@ -47,8 +49,9 @@ def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [ids + end for ids in encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
+                ids = [ids + end for ids in encode(part["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 
@@ -57,7 +60,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch["ids"]:
-            counts = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
             if len(counts) > len(total):
                 total = np.pad(total, (0, len(counts) - len(total)))
             total[: len(counts)] += counts
@@ -68,17 +71,15 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack(ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<u4") for x in batch["ids"]]
-            packed = [pack_ids(ranks[x]) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array([len(x) for x in ids], pa.int64()),
-                    pa.array([control for control, _ in packed], pa.binary()),
-                    pa.array([data for _, data in packed], pa.binary()),
-                ],
-                ["doc_id", "n_tokens", "control", "data"],
-            )
+            sizes, controls, contents = [], [], []
+            for ids in batch["ids"]:
+                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                control, data = pack_ids(ranks[ids])
+                sizes.append(len(ids))
+                controls.append(control)
+                contents.append(data)
+            columns = [pa.array(sizes, pa.int64()), pa.array(controls, pa.binary()), pa.array(contents, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_tokens", "control", "data"])
 
     return run
 

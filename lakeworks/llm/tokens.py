@@ -13,10 +13,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: Words remembered by each Python worker (about 200 bytes each).
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 CHUNK_CHARS = 1 << 20
 #: Characters of text whose new words are tokenized together.
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 2 << 20
 #: Stands between words that are tokenized together.
 MARK = "~"
 WORDS_AT_ONCE = 64
