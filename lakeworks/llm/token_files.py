@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from lakeworks.llm.tokens import END_ID, encoder, word_tokenizer
+from lakeworks.llm.tokens import END_ID, encoder, id_type, word_tokenizer
 from lakeworks.session import materialize, read_named, run_dir
 
 #: Byte lengths of the four ids that each control byte stands for, first id in the lowest bits.
@@ -45,35 +45,38 @@ def unpack_ids(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ids.view("<u4").reshape(-1)
 
 
-def _tokenize(path: str, end_id: int):
+def _tokenize(path: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path), np.array([end_id], kind).tobytes()
         for batch in batches:
             for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
-                ids = [ids + end for ids in encode(part["text"].to_pylist())]
+                ids = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in encode(part["text"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(counts) > len(total):
-                total = np.pad(total, (0, len(counts) - len(total)))
-            total[: len(counts)] += counts
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+def _count_ids(kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
+                if len(counts) > len(total):
+                    total = np.pad(total, (0, len(counts) - len(total)))
+                total[: len(counts)] += counts
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+
+    return run
 
 
-def _pack(ranks: np.ndarray):
+def _pack(ranks: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, controls, contents = [], [], []
             for ids in batch["ids"]:
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = np.frombuffer(ids.as_buffer(), kind)
                 control, data = pack_ids(ranks[ids])
                 sizes.append(len(ids))
                 controls.append(control)
@@ -91,8 +94,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     repeated rows are written as often as they come, and rows with a null id come first.
     The ranks table has one row per token id in use, as many as the vocabulary at most.
     """
-    ids = materialize(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer, end_id), "doc_id long, ids binary"))
-    counts = ids.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    kind = id_type(tokenizer, end_id)
+    ids = materialize(docs.select("doc_id", "text").mapInArrow(_tokenize(tokenizer, end_id, kind), "doc_id long, ids binary"))
+    counts = ids.select("ids").mapInArrow(_count_ids(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     order = [row["id"] for row in counts.orderBy(F.desc("n"), "id").collect()]
     ranks = np.zeros(max(order, default=0) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
@@ -101,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     (
         ids.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(_pack(ranks), "doc_id long, n_tokens long, control binary, data binary")
+        .mapInArrow(_pack(ranks, kind), "doc_id long, n_tokens long, control binary, data binary")
         .withColumns({"shard": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
         .write.option("compression", "zstd")
         .parquet(f"{path}/tokens")

@@ -13,13 +13,15 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: Words remembered by each Python worker (about 200 bytes each).
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CHUNK_CHARS = 1 << 20
 #: Characters of text whose new words are tokenized together.
 GROUP_CHARS = 2 << 20
 #: Stands between words that are tokenized together.
 MARK = "~"
 WORDS_AT_ONCE = 64
+#: The library's results take much memory, so few runs are tokenized in one call.
+RUNS_AT_ONCE = 32
 
 
 def word_tokenizer() -> str:
@@ -27,6 +29,13 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def id_type(path: str, end_id: int = END_ID) -> str:
+    """The narrowest numpy type, of two or four bytes, that holds all ids of a tokenizer and ``end_id``."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(path).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
+
 def _chunks(text: str) -> Iterator[str]:
     """The text cut at spaces into parts of about CHUNK_CHARS characters."""
     start = 0
@@ -51,11 +60,13 @@ def _word_ids(tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
     yield from zip(alone, (ids.tobytes() for ids in encode(alone)))
     plain = [word for word in words if MARK not in word]
     runs = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
-    for run, ids in zip(runs, encode([f" {MARK} ".join([*run, ""]) for run in runs])):
-        data, start = ids.tobytes(), 0
-        for word, end in zip(run, (4 * np.flatnonzero(ids == mark)).tolist(), strict=True):
-            yield word, data[start:end]
-            start = end + 4
+    for at in range(0, len(runs), RUNS_AT_ONCE):
+        some = runs[at : at + RUNS_AT_ONCE]
+        for run, ids in zip(some, encode([f" {MARK} ".join([*run, ""]) for run in some])):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(run, (4 * np.flatnonzero(ids == mark)).tolist(), strict=True):
+                yield word, data[start:end]
+                start = end + 4
 
 
 def _groups(texts: Iterable[str | None]) -> Iterator[list[tuple[int, str]]]:
