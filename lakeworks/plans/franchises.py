@@ -246,9 +246,9 @@ def run_refined_franchise_films(spark: SparkSession, root: str, lake: str | None
     return spark.read.parquet(paths["dim_filmes"])
 
 
-def run_raw_detail_records(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Land detail records as JSON files of at most 100 under today's folder; returns the rows read back."""
+def run_raw_detail_records(spark: SparkSession, root: str, lake: str | None = None, day: date | None = None) -> DataFrame:
+    """Land detail records as JSON files of at most 100 under the folder of ``day`` (today); returns the rows read back."""
     records = read_named(spark, root, "detail_records").select(*DETAIL_FIELDS, "source_path")
-    path = f"{lake or run_dir(spark, 'raw_detail_records')}/raw/api/json/{date.today():%Y/%m/%d}"
+    path = f"{lake or run_dir(spark, 'raw_detail_records')}/raw/api/json/{day or date.today():%Y/%m/%d}"
     write_json_chunks(records, path)
     return read_json_records(spark, path, records.schema)
