@@ -27,6 +27,7 @@ from lakeworks.operators.filters import (
     project,
     split_complete,
 )
+from lakeworks.operators.graphs import connected_components
 from lakeworks.operators.joins import (
     attach_dimension,
     enrich_left,
@@ -42,6 +43,7 @@ from lakeworks.operators.sets import consolidate
 __all__ = [
     "arg_max",
     "attach_dimension",
+    "connected_components",
     "consolidate",
     "count_where",
     "dedup_by_key",

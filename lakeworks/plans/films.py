@@ -90,6 +90,19 @@ def load_trusted_films(raw: DataFrame, path: str, genre: str = GENRE) -> dict[st
 # ------------------------------------------------------------------ conformed
 
 
+def complete_films(trusted: DataFrame, *more: str) -> DataFrame:
+    """Film columns, and those named in ``more``, of rows with a year and a title; missing ratings and votes are 0."""
+    typed = trusted.select(
+        "id",
+        "titulo_original",
+        F.coalesce(F.col("nota_media"), F.lit(0.0)).alias("nota_media"),
+        F.coalesce(F.col("numero_votos"), F.lit(0)).cast("bigint").alias("numero_votos"),
+        F.year("ano_lancamento").alias("ano_lancamento_int"),
+        *more,
+    )
+    return typed.filter(F.col("ano_lancamento_int").isNotNull() & F.col("titulo_original").isNotNull())
+
+
 def conform_films(trusted: DataFrame, genre: str = GENRE, other: DataFrame | None = None) -> DataFrame:
     """One clean film row per (id, release year).
 
@@ -103,17 +116,7 @@ def conform_films(trusted: DataFrame, genre: str = GENRE, other: DataFrame | Non
     base = trusted
     if other is not None:
         base = merge_sources(trusted, other, "id", suffixes=("", "_other")).select(*trusted.columns)
-    typed = (
-        filter_contains(base, "genero", genre)
-        .select(
-            "id",
-            "titulo_original",
-            F.coalesce(F.col("nota_media"), F.lit(0.0)).alias("nota_media"),
-            F.coalesce(F.col("numero_votos"), F.lit(0)).cast("bigint").alias("numero_votos"),
-            F.year("ano_lancamento").alias("ano_lancamento_int"),
-        )
-        .filter(F.col("ano_lancamento_int").isNotNull() & F.col("titulo_original").isNotNull())
-    )
+    typed = complete_films(filter_contains(base, "genero", genre))
     best = pick_one(
         typed,
         ["id", "ano_lancamento_int"],
@@ -351,27 +354,33 @@ def enriched_films(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def costar_pairs(raw: DataFrame, genre: str = GENRE) -> DataFrame:
+def costar_pairs(raw: DataFrame, genre: str = GENRE, large_cast: int = 200) -> DataFrame:
     """Pairs of actors with two or more films of the genre in common, and the number of those films.
 
-    Only actors with two films can be in a pair. A pair must share some film besides the one
-    with the largest cast, so pairs are formed from the other films, and that one, which may
-    hold a large part of all credits, is only looked up for them.
+    Only actors with two films can be in a pair. Films with up to ``large_cast`` such actors
+    give all their pairs. A pair that shares larger films only must share two of them, so those
+    films give pairs only among the actors of any two, each of which is a result. However
+    many actors large films have, pairs that share just one of them are never formed.
     """
     acting = genre_lines(raw, genre).filter(F.col("profissao").isin("actor", "actress") & (F.col("nomeArtista") != MISSING_NAME))
     credits = materialize(acting.filter(F.col("id").isNotNull()).select("id", F.col("nomeArtista").alias("ator")).distinct())
     often = credits.groupBy("ator").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("ator")
     casts = materialize(credits.join(often, "ator"))
-    largest = casts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "id").limit(1).select("id")
-    largest = materialize(largest)
-    others = casts.join(F.broadcast(largest), "id", "left_anti")
-    together = others.select("id", F.col("ator").alias("ator_a")).join(others.select("id", F.col("ator").alias("ator_b")), "id")
-    pairs = together.filter("ator_a < ator_b").groupBy("ator_a", "ator_b").agg(F.count(F.lit(1)).alias("n"))
-    in_largest = casts.join(F.broadcast(largest), "id").select("ator", F.lit(1).alias("dentro"))
-    for side in ("ator_a", "ator_b"):
-        pairs = pairs.join(in_largest.select(F.col("ator").alias(side), F.col("dentro").alias(f"{side}_dentro")), side, "left")
-    both = F.when(F.col("ator_a_dentro").isNotNull() & F.col("ator_b_dentro").isNotNull(), 1).otherwise(0)
-    return pairs.select("ator_a", "ator_b", (F.col("n") + both).alias("filmes")).filter("filmes > 1")
+    large = casts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > large_cast).select("id")
+    large = materialize(large)
+    in_large = casts.join(large, "id").groupBy("ator").agg(F.collect_set("id").alias("grandes"))
+    in_small = casts.join(large, "id", "left_anti").join(in_large, "ator", "left")
+    in_two_large = in_large.withColumn("id", F.explode("grandes")).withColumn("outro", F.explode("grandes")).filter("id < outro")
+    groups = materialize(
+        in_small.select("id", F.lit("").alias("outro"), "ator", F.coalesce("grandes", F.array().cast("array<string>")).alias("grandes"))
+        .unionByName(in_two_large)
+    )
+    side = lambda s: groups.select("id", "outro", F.col("ator").alias(f"ator_{s}"), F.col("grandes").alias(f"grandes_{s}"))
+    together = side("a").join(side("b"), ["id", "outro"]).filter("ator_a < ator_b")
+    small_films = F.count_if(F.col("outro") == "")
+    large_films = F.max(F.size(F.array_intersect("grandes_a", "grandes_b")))
+    pairs = together.groupBy("ator_a", "ator_b").agg((small_films + large_films).alias("filmes"))
+    return pairs.filter("filmes > 1")
 
 
 def vote_quantiles_by_generation(conformed: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -173,3 +173,19 @@ SELECT a.ator AS ator_a, b.ator AS ator_b, count(*) AS filmes
 FROM credits a JOIN credits b ON a.id = b.id AND a.ator < b.ator
 GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+FILM_CHANGES_SQL = f"""
+WITH lines AS (
+  SELECT CAST(strptime(regexp_extract(source_path, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}'), '%Y/%m/%d') AS DATE) AS dt, id,
+         {_YEAR.format(c="anoLancamento")} AS ano, tituloOriginal AS titulo,
+         coalesce(try_cast(notaMedia AS DOUBLE), 0) AS nota, coalesce(try_cast(numeroVotos AS BIGINT), 0) AS votos
+  FROM movies_raw WHERE contains(genero, 'Romance')),
+valid AS (SELECT * FROM lines WHERE ano IS NOT NULL AND titulo IS NOT NULL),
+dates AS (SELECT DISTINCT dt, id, ano FROM valid),
+states AS (
+  SELECT d.dt, d.id, d.ano, v.titulo, v.nota, v.votos FROM dates d JOIN valid v ON v.id = d.id AND v.ano = d.ano AND v.dt <= d.dt
+  QUALIFY row_number() OVER (PARTITION BY d.dt, d.id, d.ano ORDER BY v.votos DESC, v.nota DESC, v.titulo) = 1),
+compared AS (SELECT *, lag((titulo, nota, votos)) OVER (PARTITION BY id, ano ORDER BY dt) AS was FROM states)
+SELECT dt, id, CAST(ano AS INTEGER), CASE WHEN was IS NULL THEN 'novo' ELSE 'alterado' END, titulo, nota, votos
+FROM compared WHERE was IS DISTINCT FROM (titulo, nota, votos)
+"""
