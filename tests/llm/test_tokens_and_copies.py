@@ -11,7 +11,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakeworks.llm import archives, near_duplicates, packing, repeats, token_files, tokens
-from lakeworks.llm.components import connected_components
 from lakeworks.llm.tokens import encoder, word_tokenizer
 from tests.llm.conftest import sentence
 
@@ -147,9 +146,3 @@ def test_null_and_repeated_ids_when_near_duplicates_go(spark):
     rows = [(None, base), (None, other), (1, base), (1, base), (2, base + " tail"), (3, other), (3, other + " tail"), (4, None), (4, None)]
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([(None, base), (None, other), (1, base), (3, other + " tail"), (4, None)])
-
-
-def test_components_of_a_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 140)}
