@@ -60,8 +60,9 @@ def _count_ids(kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                # One count over many documents: each makes an array as long as the vocabulary.
+                counts = np.bincount(np.frombuffer(b"".join(batch["ids"].slice(at, ROWS_AT_ONCE).to_pylist()), kind))
                 if len(counts) > len(total):
                     total = np.pad(total, (0, len(counts) - len(total)))
                 total[: len(counts)] += counts

@@ -108,7 +108,7 @@ def encoder(path: str) -> Callable[[Iterable[str | None]], Iterator[bytes]]:
                 if number != current:
                     yield b"".join(parts)
                     parts, current = [], number
-                parts.append(b"".join([known[word] for word in words]))
+                parts.append(b"".join(map(known.__getitem__, words)))
             if full:
                 for word in new:
                     del known[word]
