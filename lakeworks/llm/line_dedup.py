@@ -3,13 +3,12 @@
 Hashes of long lines are range-partitioned and sorted by hash and document, so that a
 line held by many documents spans several partitions instead of filling one task. Each
 partition is streamed once: it sees the first occurrence of each line (that of the largest
-document id) and marks the others. What comes back is one compressed bitmap per document
-that loses lines, not its text.
+document id) and marks the others. What comes back is one bitmap per document that loses
+lines, not its text, and Spark's own functions take the lines out.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, LongType
 
 from lakeworks.llm.joins import broadcast_if_small
 from lakeworks.session import materialize, read_named
@@ -98,12 +97,12 @@ def _judge_runs(min_documents: int):
     return run
 
 
-@F.pandas_udf(BinaryType())
+@F.pandas_udf(ArrayType(LongType()))
 def _bitmap(dropped: pd.Series) -> pd.Series:
-    def packed(lines: np.ndarray) -> bytes:
-        keep = np.ones(int(max(lines)) // 8 * 8 + 8, bool)
+    def packed(lines: np.ndarray) -> np.ndarray:
+        keep = np.ones(int(max(lines)) // 64 * 64 + 64, bool)
         keep[lines] = False
-        return zlib.compress(np.packbits(keep).tobytes())
+        return np.packbits(keep, bitorder="little").view("<i8")
 
     return dropped.map(packed)
 
@@ -114,8 +113,8 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     A line's key is the line without ASCII white space at its ends and with A-Z
     lower-cased. Keys of at least ``min_chars`` characters found in ``min_documents``
     documents or more lose all their lines except those in the largest ``doc_id``. Bit i
-    of the decompressed bitmap (most significant bit first) is 1 if line i stays; lines
-    past its end stay. Null texts have no long line; rows without an id are never touched
+    of the bitmap (64 to an element, least significant bit first) is 1 if line i stays;
+    lines past its end stay. Null texts have no long line; rows without an id are never touched
     and do not count. Rows with the same id count as one document, but each different text
     among them has a bitmap of its own; ``version`` is the text's hash.
     """
@@ -144,21 +143,16 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     return found.select("doc_id", "version", F.size("lines").cast("long").alias("n_dropped"), _bitmap("lines").alias("keep"))
 
 
-@F.pandas_udf(StringType())
-def _kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
-    def kept(text: str, keep: bytes | None) -> str:
-        if keep is None:
-            return text
-        lines = text.split("\n")
-        bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8))
-        return "\n".join([line for i, line in enumerate(lines) if i >= len(bits) or bits[i]])
+def _kept_text(text: Column, keep: Column) -> Column:
+    def stays(line: Column, number: Column) -> Column:
+        return F.coalesce(F.getbit(F.get(keep, F.shiftright(number, 6)), number % 64) == 1, F.lit(True))
 
-    return pd.Series([kept(t, k) for t, k in zip(text, keep)], dtype=object)
+    return F.when(keep.isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
 
 
 def _judged(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``row`` (the document), ``n_dropped`` and ``kept``, the text that the bitmaps leave (a null text as empty)."""
-    bitmaps = broadcast_if_small(materialize(bitmaps), F.length("keep") + 40)
+    bitmaps = broadcast_if_small(materialize(bitmaps), 8 * F.size("keep") + 40)
     # All columns of a document stay inside one, so none can clash with those joined here.
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))

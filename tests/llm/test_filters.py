@@ -147,3 +147,16 @@ def test_labels_introduce_identifiers_after_varying_words(spark):
     assert all(texts[r.doc_id][r.start : r.end] == r.found for r in found)
     learned = sorted((r.doc_id, r.kind, r.found) for r in found if r.learned)
     assert learned == [(i, "email", f"user{i}@intranet") for i in (20, 21, 22, 25)]
+
+
+def test_lines_past_the_first_64_are_dropped(spark):
+    # Made-up texts: line 70 is shared by all, and lines around it are blank or short.
+    texts = {i: "\n".join([f"{i}"] * 69 + ["", LONG, "", f"end {i}", ""]) for i in range(5)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {row["doc_id"]: row["text"] for row in line_dedup.without_shared_lines(docs).collect()}
+    assert got == {i: text if i == 4 else text.replace(f"{LONG}\n", "") for i, text in texts.items()}
+
+
+def test_texts_stay_out_of_python_when_lines_are_taken_out(spark, docs, capsys):
+    line_dedup.without_shared_lines(docs).explain()
+    assert "Python" not in capsys.readouterr().out
