@@ -8,14 +8,12 @@ Decoding looks the lengths up by control byte and needs no loop over ids.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from lakeworks.llm.tokens import END_ID, encoder, id_type, word_tokenizer
 from lakeworks.session import materialize, read_named, run_dir
@@ -154,14 +152,14 @@ def with_starts(documents: DataFrame) -> DataFrame:
     )
 
 
-@F.udf(LongType(), useArrow=True)
-def _crc32(ids: bytes) -> int:
-    return zlib.crc32(ids)
+def with_checksums(documents: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, the unsigned CRC-32 of their bytes."""
+    return documents.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the table ``documents`` as token files, read them back and return a digest per document."""
     path = run_dir(spark, "token_files")
     write_token_files(read_named(spark, root, "documents"), path, word_tokenizer())
-    digests = materialize(read_token_files(spark, path).withColumn("ids_crc32", _crc32("ids")).drop("ids"))
+    digests = materialize(with_checksums(read_token_files(spark, path)))
     return with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")

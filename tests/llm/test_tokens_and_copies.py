@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -146,3 +147,11 @@ def test_null_and_repeated_ids_when_near_duplicates_go(spark):
     rows = [(None, base), (None, other), (1, base), (1, base), (2, base + " tail"), (3, other), (3, other + " tail"), (4, None), (4, None)]
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([(None, base), (None, other), (1, base), (3, other + " tail"), (4, None)])
+
+
+def test_checksums_take_no_second_python_pass(spark, capsys):
+    ids = np.arange(5, dtype="<u4").tobytes()
+    checked = token_files.with_checksums(spark.createDataFrame([(1, ids), (2, b"")], "doc_id long, ids binary"))
+    checked.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    assert [r.ids_crc32 for r in checked.orderBy("doc_id").collect()] == [zlib.crc32(ids), 0]
