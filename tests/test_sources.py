@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeworks.plans.feed import listing_fields
 import pytest
 
+from lakeworks.sources import pages
 from lakeworks.sources.catalog import sql_over
 from lakeworks.sources.files import file_manifest, read_delimited, read_json_records, read_lines
 from lakeworks.sources.pages import read_pages, stream_pages
@@ -115,6 +116,18 @@ def test_read_pages_has_no_page_limit(spark, tmp_path):
     assert got.select("id").distinct().count() == 501
 
 
+def test_answers_as_text_pass_in_batches(monkeypatch):
+    # Made-up answers: records, their JSON text, and none.
+    answers = {1: [{"id": "tt1"}], 2: '[{"id":"tt2"},null]', 3: None, 4: "[]"}
+    requests = pages.PageRequests(lambda page, params: {"total_pages": 4, "results": answers[page]}, {}, 4)
+    monkeypatch.setattr(pages, "BATCH_CHARS", 20)
+    batches = [batch.to_pydict() for batch in requests.read(pages.PageRange(1, 4))]
+    assert batches == [
+        {"page_no": [1, 2], "results_json": ['[{"id": "tt1"}]', answers[2]]},
+        {"page_no": [3, 4], "results_json": ["[]", "[]"]},
+    ]
+
+
 def test_stream_of_pages_resumes_after_the_last_one(spark, tmp_path):
     # Made-up feed that grows from 3 to 8 pages between two runs; page 2 is empty, page 3 has a null record.
     def publish(total):
