@@ -28,6 +28,15 @@ def test_words_tokenized_in_runs_match_whole_texts(text):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(word_tokenizer())([text, None, text])] == [expected, [], expected]
 
 
+def test_runs_are_normalized_apart_from_their_tokens():
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    # Made-up texts: plain ones, and some with a special token, also in capitals, which is none.
+    texts = ["Plain ASCII Words", "two  blanks\tTab", "e\u0301 É İ ΣΑΣ", "x<|endoftext|>y", "x<|ENDOFTEXT|>y"]
+    for some in ([text] for text in texts):
+        assert [ids.tolist() for ids in tokens._run_encoder(tokenizer)(some)] == [tokenizer.encode(some[0], add_special_tokens=False).ids]
+        assert tokens._normalizer(tokenizer)(some[0]) == tokenizer.normalizer.normalize_str(some[0])
+
+
 def test_tokens_in_small_groups_and_a_full_memory(monkeypatch):
     monkeypatch.setattr(tokens, "GROUP_CHARS", 50)
     monkeypatch.setattr(tokens, "CHUNK_CHARS", 20)
