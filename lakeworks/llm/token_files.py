@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +24,58 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 PLACES = np.arange(4, dtype=np.uint8)
 #: Documents whose ids a task holds at a time.
 ROWS_AT_ONCE = 1000
+#: Documents packed or unpacked together, so that short ones cost little more than their ids.
+PACKED_AT_ONCE = 100
 
 
-def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit integers."""
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Where ids stand if each document's, of which ``sizes`` gives the number, begin at a multiple of four."""
+    padded = -(-sizes // 4) * 4
+    return np.arange(sizes.sum()) + np.repeat(np.cumsum(padded) - padded - np.cumsum(sizes) + sizes, sizes)
+
+
+def _pack_all(ids: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of documents whose unsigned 32-bit ids follow each other."""
     extra = (ids > 0xFF).astype(np.uint8) + (ids > 0xFFFF) + (ids > 0xFFFFFF)
-    codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
-    codes[: len(ids)] = extra
-    control = (codes.reshape(-1, 4) << (2 * PLACES)).sum(axis=1, dtype=np.uint8)
+    quarters = -(-sizes // 4)
+    codes = np.zeros(4 * quarters.sum(), np.uint8)
+    codes[_places(sizes)] = extra
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
     data = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)[PLACES <= extra[:, None]]
-    return control.tobytes(), data.tobytes()
+    ends = np.concatenate([[0], np.cumsum(extra + 1, dtype=np.int64)])[np.cumsum(sizes)]
+    return _binaries(control, np.cumsum(quarters)), _binaries(data, ends)
 
 
-def unpack_ids(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` integers that ``pack_ids`` packed."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    ids = np.zeros((count, 4), np.uint8)
+def _unpack_all(control: bytes, data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The ids that ``_pack_all`` packed, from all control bytes and all data bytes."""
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[_places(sizes)]
+    ids = np.zeros((len(lengths), 4), np.uint8)
     ids[PLACES < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return ids.view("<u4").reshape(-1)
 
 
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` up to each end as one value."""
+    content, ends = data.tobytes(), ends.tolist()
+    return pa.array([content[start:end] for start, end in zip([0, *ends], ends)], pa.binary())
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, PACKED_AT_ONCE) for at in range(0, len(batch), PACKED_AT_ONCE))
+
+
+def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of unsigned 32-bit integers."""
+    control, data = _pack_all(ids, np.array([len(ids)]))
+    return control[0].as_py(), data[0].as_py()
+
+
+def unpack_ids(control: bytes, data: bytes, count: int) -> np.ndarray:
+    """The ``count`` integers that ``pack_ids`` packed."""
+    return _unpack_all(control, data, np.array([count]))
+
+
 def _tokenize(path: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], kind).tobytes()
@@ -72,16 +105,11 @@ def _count_ids(kind: str):
 
 def _pack(ranks: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, controls, contents = [], [], []
-            for ids in batch["ids"]:
-                ids = np.frombuffer(ids.as_buffer(), kind)
-                control, data = pack_ids(ranks[ids])
-                sizes.append(len(ids))
-                controls.append(control)
-                contents.append(data)
-            columns = [pa.array(sizes, pa.int64()), pa.array(controls, pa.binary()), pa.array(contents, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_tokens", "control", "data"])
+        for part in _parts(batches):
+            ids = np.frombuffer(b"".join(part["ids"].to_pylist()), kind)
+            sizes = pc.binary_length(part["ids"]).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+            columns = [part["doc_id"], pa.array(sizes), *_pack_all(ranks[ids], sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
     return run
 
@@ -113,13 +141,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 def _unpack(order: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch["n_tokens"].to_pylist(), batch["control"], batch["data"])
-            ids = [order[unpack_ids(c.as_py(), d.as_py(), n)].tobytes() for n, c, d in zip(*columns)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in ("doc_id", "shard", "row", "n_tokens")), pa.array(ids, pa.binary())],
-                ["doc_id", "shard", "row", "n_tokens", "ids"],
-            )
+        for part in _parts(batches):
+            sizes = part["n_tokens"].to_numpy()
+            ids = order[_unpack_all(*(b"".join(part[name].to_pylist()) for name in ("control", "data")), sizes)]
+            columns = [*(part[name] for name in ("doc_id", "shard", "row", "n_tokens")), _binaries(ids, 4 * np.cumsum(sizes))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shard", "row", "n_tokens", "ids"])
 
     return run
 

@@ -48,6 +48,31 @@ def test_tokens_in_small_groups_and_a_full_memory(monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
 
 
+def test_words_that_differ_by_case_or_marks_are_tokenized_once(monkeypatch):
+    seen, word_ids = [], tokens._word_ids
+    monkeypatch.setattr(tokens, "_word_ids", lambda encode, words: seen.extend(words) or word_ids(encode, words))
+    text = "Letter letter, LETTER! (letter) letter's Été été... \u0130x"
+    (ids,) = encoder.__wrapped__(word_tokenizer())([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(word_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == sorted(["letter", ",", "!", "(", ")", "'s", "été", "...", "\u0130x"])
+
+
+def test_every_latin_character_is_cut_and_lowered_as_in_whole_texts():
+    letters = [chr(code) for code in range(1, 0x180)]
+    # Made-up words, some with a special token in them, which must stay whole.
+    texts = [f"a{x}B {x}{x}1 '{x}S {x}\u0301" for x in letters] + ["It'SAT we'LL 'tis x<|endoftext|>Y", "X<|ENDOFTEXT|>y"]
+    expected = [e.ids for e in Tokenizer.from_file(word_tokenizer()).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.__wrapped__(word_tokenizer())(texts)] == expected
+
+
+def test_documents_packed_together_match_those_packed_alone():
+    parts = [np.array(ids, np.uint32) for ids in ([7], [], [300, 1, 70000, 2**25, 5], [1, 2, 3, 4], [])]
+    sizes = np.array([len(ids) for ids in parts])
+    control, data = (packed.to_pylist() for packed in token_files._pack_all(np.concatenate(parts), sizes))
+    assert list(zip(control, data)) == [token_files.pack_ids(ids) for ids in parts]
+    assert token_files._unpack_all(b"".join(control), b"".join(data), sizes).tolist() == np.concatenate(parts).tolist()
+
+
 def test_packed_integers_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     for size in range(len(numbers) + 1):
