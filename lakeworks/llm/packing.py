@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from lakeworks.llm.tokens import END_ID, encoder, word_tokenizer
 from lakeworks.session import materialize, read_named
 
 CAPACITY = 4096
+#: Documents whose pieces a task passes on together, so that it holds few ids at a time.
+DOCS_AT_ONCE = 500
 
 
 class GapIndex:
@@ -115,19 +118,20 @@ def _cut(path: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
+        types = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64(), pa.binary()]
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    length = len(part) // 4
-                    row = (doc, piece, at // 4, length, zlib.crc32(part), task, seen[length])
-                    rows.append((*row, part) if with_ids else row)
-                    seen[length] += 1
-            columns = list(zip(*rows)) or [[] for _ in names]
-            types = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            docs = zip(batch["doc_id"].to_pylist(), encode(text.as_py() for text in batch["text"]))
+            while some := list(islice(docs, DOCS_AT_ONCE)):
+                rows = []
+                for doc, ids in some:
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        length = len(part) // 4
+                        row = (doc, piece, at // 4, length, zlib.crc32(part), task, seen[length])
+                        rows.append((*row, part) if with_ids else row)
+                        seen[length] += 1
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return run
 

@@ -9,6 +9,7 @@ Decoding looks the lengths up by control byte and needs no loop over ids.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +81,9 @@ def _tokenize(path: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path), np.array([end_id], kind).tobytes()
         for batch in batches:
+            encoded = encode(text.as_py() for text in batch["text"])
             for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
-                ids = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in encode(part["text"].to_pylist())]
+                ids = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in islice(encoded, len(part))]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run

@@ -6,8 +6,10 @@ import hashlib
 import zlib
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +50,15 @@ def test_tokens_in_small_groups_and_a_full_memory(monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
 
 
+def test_unused_memory_is_given_back_before_the_last_text(monkeypatch):
+    released = []
+    pool = SimpleNamespace(release_unused=lambda: released.append(True))
+    monkeypatch.setattr(tokens.pa, "default_memory_pool", lambda: pool)
+    # A caller that knows the number of texts never asks for more.
+    assert next(encoder.__wrapped__(word_tokenizer())(["some words"]))
+    assert released
+
+
 def test_words_that_differ_by_case_or_marks_are_tokenized_once(monkeypatch):
     seen, word_ids = [], tokens._word_ids
     monkeypatch.setattr(tokens, "_word_ids", lambda encode, words: seen.extend(words) or word_ids(encode, words))
@@ -102,6 +113,14 @@ def test_packing_is_gapless_and_whole(docs, ids, no_docs):
     assert packing.pack_documents(no_docs, word_tokenizer()).count() == 0
 
 
+def test_pieces_are_passed_on_few_documents_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing, "DOCS_AT_ONCE", 3)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(7)], "text": [sentence(i, i) for i in range(7)]})
+    found = [out["doc_id"].to_pylist() for out in packing._cut(word_tokenizer(), 4096, 1, True)(iter([batch, batch[:0]]))]
+    assert found == [[0, 1, 2], [3, 4, 5], [6]]
+
+
 def test_plan_fills_gaps_exactly():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 50, 30, 20, 7]] = [2, 3, 3, 4, 5, 5, 20]
