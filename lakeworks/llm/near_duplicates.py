@@ -34,6 +34,8 @@ BINS = BANDS * BAND_BINS
 #: this many with a chance of 3 in a million; such pairs are not compared in full.
 SKETCH_DISTANCE = 38
 TILE_DOCUMENTS = 500
+#: Rows that a task turns into Python objects together, so that a worker holds few at a time.
+ROWS_AT_ONCE = 500
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 8)
 _BIN_CODES = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
@@ -53,12 +55,19 @@ def minima(hashes: np.ndarray) -> np.ndarray:
     return hashes[at[lender]]
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE; memory once used for large ones would stay with the worker."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _sign(size: int):
     """Arrow task function: size and digest of each shingle set, a sketch of 256 bits, and the band hashes."""
     names = ["doc_id", "n_shingles", "digest", "sketch", "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             sizes, digests, sketches = [], [], []
             bands = np.zeros((len(batch), BANDS), np.int64)
             for i, text in enumerate(batch["text"]):
@@ -79,7 +88,7 @@ def _sign(size: int):
 
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             sets = [shingles(word_hashes(text.as_py() or ""), size).tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -101,7 +110,7 @@ def _confirm(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, sets = None, {}
-        for batch in batches:
+        for batch in _sliced(batches):
             found = []
             for at, a, b, hashes in zip(*(batch[name].to_pylist() for name in ("tile", "a", "b", "shingles"))):
                 if at != tile:
@@ -189,7 +198,7 @@ def _compare(percent: int):
     """Arrow task function over sorted tiles; holds the documents of one tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in _sliced(batches) for row in batch.to_pylist())
         for _, tile in groupby(rows, key=lambda row: (row["bucket"], row["low"], row["high"])):
             yield _links(list(_joining_links(list(tile), percent)))
 

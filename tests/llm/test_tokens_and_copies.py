@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lakeworks.llm import archives, near_duplicates, packing, repeats, token_files, tokens
+from lakeworks.llm import archives, hashing, near_duplicates, packing, repeats, token_files, tokens
 from lakeworks.llm.tokens import encoder, word_tokenizer
 from tests.llm.conftest import sentence
 
@@ -59,6 +59,15 @@ def test_unused_memory_is_given_back_before_the_last_text(monkeypatch):
     assert released
 
 
+def test_a_tokenizer_is_loaded_once(monkeypatch):
+    loaded, whole = [], Tokenizer.from_file(word_tokenizer())
+    copy = SimpleNamespace(from_file=lambda path: loaded.append(path) or whole)
+    monkeypatch.setattr("tokenizers.Tokenizer", copy)
+    monkeypatch.setattr(tokens.json, "loads", lambda text, loads=tokens.json.loads: loaded.append(len(text) > 10_000) or loads(text))
+    encoder.__wrapped__(word_tokenizer())
+    assert loaded[0] == word_tokenizer() and not any(loaded[1:])
+
+
 def test_words_that_differ_by_case_or_marks_are_tokenized_once(monkeypatch):
     seen, word_ids = [], tokens._word_ids
     monkeypatch.setattr(tokens, "_word_ids", lambda encode, words: seen.extend(words) or word_ids(encode, words))
@@ -121,6 +130,20 @@ def test_pieces_are_passed_on_few_documents_at_a_time(monkeypatch):
     assert found == [[0, 1, 2], [3, 4, 5], [6]]
 
 
+def test_shingle_sets_are_passed_on_few_documents_at_a_time(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "ROWS_AT_ONCE", 3)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(7)], "text": [None, *(sentence(i, i) for i in range(1, 7))]})
+    for task in (near_duplicates._sign(5), near_duplicates._shingle_sets(5)):
+        assert [out["doc_id"].to_pylist() for out in task(iter([batch, batch[:0]]))] == [[0, 1, 2], [3, 4, 5], [6]]
+
+
+def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
+    text = " ".join(f"Word{i}" for i in range(500))
+    expected = hashing.word_hashes(text).tolist()
+    monkeypatch.setattr(hashing, "WORD_BLOCK_BYTES", 16)
+    assert hashing.word_hashes(text).tolist() == expected
+
+
 def test_plan_fills_gaps_exactly():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 50, 30, 20, 7]] = [2, 3, 3, 4, 5, 5, 20]
