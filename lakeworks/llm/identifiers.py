op8_identifiers: look texts over once for all fixed patterns

Symptom: Finding identifiers took 652 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: Each of the five patterns scanned the table by itself and ran over a text up to three times; the one for words with digits took half of the time, as it tried every word from its start.
Fix: One scan now tests cheap hints of each kind and searches only texts that may hold it; words with digits are reached in a single pass from one to the next. Found places and contexts are the same.
Effect: at 0.6 GB of input CPU 850 -> 342 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.22 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 6569 -> 1299 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 30.32 -> 12.19 GB, longest task 103 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 428 -> 260 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.38 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,8 +27,16 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Any word with a digit or an at sign may be an identifier.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: What every text with a valid match has somewhere. It is found far sooner than the match itself.
+HINTS = {
+    "email": r"@[A-Za-z0-9-]++\.",
+    "ip": r"\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){15}",
+    "phone": r"\+[0-9]",
+}
+#: Any word with a digit or an at sign may be an identifier. A match goes from the end of the last one to the end of that word.
+UP_TO_CANDIDATE = r"\G[^0-9@]*+[0-9@]\S*+"
+LAST_WORD = r"(?s)^(?:.*\s)?(\S++)"
 #: A name with a colon or equals sign at the end of the text before an identifier.
 LABEL = r"(\p{L}[\p{L}0-9_-]*+[:=])\s*$"
 #: The part of a candidate word up to its first and last label that is joined to a value, as in ``email=user@host``.
@@ -63,39 +71,54 @@ def _valid(kind: str) -> Column:
     return size.between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def _matches(docs: DataFrame, kind: str, pattern: str) -> DataFrame:
+def _placed(parts: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end, found, before`` of every match, in code points of the text.
 
-    A text is the stretches between its matches and the matches in turn, so running sums
-    of their lengths give the places. A match that is itself a label, such as ``tel2:``,
-    belongs to the text before the next one.
+    ``parts`` has the matches of each text in the order ``nth``, with ``size`` and end
+    ``before`` of the stretch since the last one, so running sums of the lengths give the
+    places. A match that is itself a label, such as ``tel2:``, belongs to the text before
+    the next one.
     """
-    body = F.coalesce("text", F.lit(""))
-    parts = F.transform(
-        F.split(body, pattern, -1),
-        lambda gap: F.struct(F.char_length(gap).alias("size"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
-    )
-    both = docs.select("doc_id", F.regexp_extract_all(body, F.lit(pattern), F.lit(0)).alias("all"), parts.alias("gaps"))
-    both = both.filter(F.size("all") > 0).withColumn("last", F.concat(F.array(F.lit("")), "all"))
-    rows = both.select("doc_id", F.posexplode(F.arrays_zip("gaps", "all", "last")).alias("nth", "part"))
-    rows = rows.filter(F.col("part.all").isNotNull())
-    before = Window.partitionBy("doc_id").orderBy("nth")
-    end = F.sum(F.col("part.gaps.size") + F.char_length("part.all")).over(before)
-    label = F.when(F.right("part.last", F.lit(1)).isin(":", "="), F.col("part.last")).otherwise("")
-    return rows.select(
+    in_order = Window.partitionBy("doc_id", "kind").orderBy("nth")
+    last = F.lag("found", 1, "").over(in_order)
+    end = F.sum(F.col("size") + F.char_length("found")).over(in_order)
+    placed = parts.select("doc_id", "kind", end.alias("end"), "found", "before", last.alias("last"))
+    return placed.select(
         "doc_id",
-        F.lit(kind).alias("kind"),
-        (end - F.char_length("part.all")).alias("start"),
-        end.alias("end"),
-        F.col("part.all").alias("found"),
-        F.concat(label, "part.gaps.before").alias("before"),
+        "kind",
+        (F.col("end") - F.char_length("found")).alias("start"),
+        "end",
+        "found",
+        F.concat(F.when(F.right("last", F.lit(1)).isin(":", "="), F.col("last")).otherwise(""), "before").alias("before"),
     )
 
 
 def fixed_identifiers(docs: DataFrame) -> DataFrame:
-    """What the fixed patterns find: leftmost matches that do not overlap, per kind, less those that fail its check."""
-    kinds = [_matches(docs, kind, PATTERNS[kind]).filter(_valid(kind)) for kind in KINDS]
-    return reduce(DataFrame.unionByName, kinds)
+    """What the fixed patterns find: leftmost matches that do not overlap, per kind, less those that fail its check.
+
+    One pass over the texts tells which kinds each may hold; only these are searched for.
+    """
+    kinds = [F.when(F.col("text").rlike(HINTS[k]), F.struct(F.lit(k).alias("kind"), F.lit(PATTERNS[k]).alias("pattern"))) for k in KINDS]
+    likely = docs.select("doc_id", "text", F.explode(F.array_compact(F.array(*kinds))).alias("of"))
+    gaps = F.transform(
+        F.split("text", F.col("of.pattern"), -1),
+        lambda gap: F.struct(F.char_length(gap).alias("size"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
+    )
+    # A text is the stretches between its matches and the matches in turn, and ends with a stretch.
+    both = likely.select("doc_id", "of.kind", gaps.alias("gap"), F.regexp_extract_all("text", F.col("of.pattern"), F.lit(0)).alias("found"))
+    parts = both.select("doc_id", "kind", F.posexplode(F.arrays_zip("gap", "found")).alias("nth", "part"))
+    parts = parts.select("doc_id", "kind", "nth", "part.gap.size", "part.gap.before", "part.found").filter(F.col("found").isNotNull())
+    valid = reduce(lambda other, kind: F.when(F.col("kind") == kind, _valid(kind)).otherwise(other), KINDS, F.lit(False))
+    return _placed(parts).filter(valid)
+
+
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Every word that may be an identifier, placed like these, of kind ``''``."""
+    parts = docs.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(UP_TO_CANDIDATE), F.lit(0))).alias("nth", "part"))
+    parts = parts.withColumn("found", F.regexp_extract("part", LAST_WORD, 1))
+    size = F.char_length("part") - F.char_length("found")
+    before = F.right(F.left("part", size), F.lit(CONTEXT_CHARS))
+    return _placed(parts.select("doc_id", F.lit("").alias("kind"), "nth", size.alias("size"), before.alias("before"), "found"))
 
 
 def _with_contexts(found: DataFrame) -> DataFrame:
@@ -111,7 +134,7 @@ def _unknown(docs: DataFrame, known: DataFrame) -> DataFrame:
     A word that begins with labels comes whole, and as the value after the first and the last of them.
     """
     labels = F.array_distinct(F.array(F.lit(""), *[F.regexp_extract("found", label, 0) for label in JOINED_LABELS]))
-    words = _matches(docs, "", CANDIDATE).withColumn("label", F.explode(labels))
+    words = _candidates(docs).withColumn("label", F.explode(labels))
     value = F.substring("found", F.char_length("label") + 1, F.char_length("found"))
     core = F.regexp_extract(value, r"[\p{L}0-9+@](?:.*[\p{L}0-9])?", 0)
     start = F.col("start") + F.char_length("label") + F.char_length(F.regexp_extract(value, r"^[^\p{L}0-9+@]*", 0))

@@ -136,6 +136,28 @@ def test_identifiers_by_pattern_and_by_context(spark, no_docs):
     assert identifiers.find_identifiers(no_docs).count() == 0
 
 
+def test_texts_are_read_once_for_all_fixed_patterns(spark, tmp_path):
+    # Made-up identifiers: several kinds in one text, near misses, and texts without any.
+    card = "4111 1111 1111 1111"
+    texts = ["", None, " \n", "no digits", f"\U0001f600 +1 (555) 123-4567\tcard 12 {card}\nana@example.com, 10.0.0.1", "1.2.3 a@b +1 4111", f"x{card} {card}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    found = identifiers.fixed_identifiers(spark.read.parquet(f"{tmp_path}/texts"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    rows = found.orderBy("doc_id", "start").collect()
+    assert all(texts[r.doc_id][r.start : r.end] == r.found for r in rows)
+    assert [(r.doc_id, r.kind, r.found) for r in rows] == [
+        (4, "phone", "+1 (555) 123-4567"), (4, "email", "ana@example.com"), (4, "ip", "10.0.0.1"),
+    ]
+
+
+def test_learned_identifiers_have_places_after_any_white_space(spark):
+    # Made-up addresses. Words with digits, wide characters and white space of all kinds come before the last one.
+    rows = [(i, f"please write to user{i}@mail{i}.example.com today") for i in range(8)]
+    rows += [(20, "\U0001f600 12\ta1b\n\n\u00e93 \u00a0please write\x0bto \r\nuser20@intranet\fand no more")]
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).filter("learned").collect()
+    assert [(r.doc_id, r.found, rows[-1][1][r.start : r.end]) for r in found] == [(20, "user20@intranet", "user20@intranet")]
+
+
 def test_labels_introduce_identifiers_after_varying_words(spark):
     # Made-up identifiers after labels; no two words before them occur twice.
     rows = [(i, f"{sentence(i, 5)} {'foo' * i} Email: user{i}@mail{i}.example.com") for i in range(1, 8)]
