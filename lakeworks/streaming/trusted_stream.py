@@ -4,7 +4,8 @@ A file stream over the raw zone picks up newly landed files; each line is
 typed exactly as in the batch trusted load and written to a Parquet file sink
 partitioned by load date. The sink's commit log and the checkpoint make the
 load exactly-once: a restart resumes after the last committed batch, losing
-and repeating no line.
+and repeating no line. Batches are cut by size, so that many small dated files
+do not each pay for planning, listing and committing a batch of their own.
 """
 
 from __future__ import annotations
@@ -17,9 +18,16 @@ from lakeworks.plans.raw_zone import LANDED_SCHEMA, land_raw_movies
 from lakeworks.session import read_named, run_dir
 from lakeworks.sources.files import NULL_MARK_ON_READ
 
+# Text that one batch takes at most: about 80 tasks at Spark's usual 128 MB.
+BATCH_BYTES = 10 << 30
 
-def landed_lines_stream(spark: SparkSession, raw_root: str, files_per_batch: int = 50) -> DataFrame:
-    """Stream of raw film lines landed under ``raw_root/movies/yyyy/MM/dd``."""
+
+def landed_lines_stream(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw film lines landed under ``raw_root/movies/yyyy/MM/dd``.
+
+    A batch takes up to ``files_per_batch`` files, or up to BATCH_BYTES if none is given.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("sep", "|")
@@ -31,13 +39,13 @@ def landed_lines_stream(spark: SparkSession, raw_root: str, files_per_batch: int
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .csv(f"{raw_root.rstrip('/')}/movies/*/*/*/")
     )
 
 
 def start_trusted_stream(
-    spark: SparkSession, raw_root: str, out: str, checkpoint: str, files_per_batch: int = 50, genre: str = GENRE
+    spark: SparkSession, raw_root: str, out: str, checkpoint: str, files_per_batch: int | None = None, genre: str = GENRE
 ) -> StreamingQuery:
     """Start the trusted load over everything landed so far (``availableNow``) and return the query."""
     typed = trusted_films(landed_lines_stream(spark, raw_root, files_per_batch), genre)
