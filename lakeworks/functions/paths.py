@@ -27,9 +27,8 @@ def path_date(path: ColumnOrName, strict: bool = True, after: str | None = None)
     d = F.try_to_date(found, "yyyy/MM/dd")
     if not strict:
         return d
-    return F.when(d.isNotNull(), d).otherwise(
-        F.raise_error(F.concat(F.lit("no load date yyyy/MM/dd in path: "), F.coalesce(p, F.lit("null"))))
-    )
+    # Coalesced, so that each path is searched and parsed once.
+    return F.coalesce(d, F.raise_error(F.concat(F.lit("no load date yyyy/MM/dd in path: "), F.coalesce(p, F.lit("null")))))
 
 
 def load_date_from_path(df: DataFrame, path_col: str, name: str = "dt", strict: bool = True) -> DataFrame:

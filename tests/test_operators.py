@@ -127,6 +127,17 @@ def test_undated_path_fails(spark):
     assert ok.select(path_date("p", after="movies")).first()[0] == datetime.date(2024, 5, 23)
 
 
+def test_load_dates_are_parsed_once_per_path(spark):
+    paths = [("movies/2024/05/23/f.csv",), ("movies/2024/05/23/f.csv",), ("2024/1/1 2024/02/29/x/2023/01/01",), (None,), ("",)]
+    df = spark.createDataFrame(paths, "p string")  # made-up paths, two of them without a date
+    assert df.select(path_date("p").alias("d"))._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+    days = [datetime.date(2024, 5, 23), datetime.date(2024, 5, 23), datetime.date(2024, 2, 29)]
+    assert [r.d for r in df.filter("p > ''").select(path_date("p").alias("d")).collect()] == days
+    assert [r.d for r in df.select(path_date("p", strict=False).alias("d")).collect()] == [*days, None, None]
+    with pytest.raises(Exception, match="no load date yyyy/MM/dd in path: null"):
+        df.filter("p IS NULL").select(path_date("p")).collect()
+
+
 def test_split_complete_reports_missing_fields(spark):
     df = spark.createDataFrame([("t", 0.0, ["x"]), ("", 5.0, []), (None, None, None)], "titulo string, nota double, paises array<string>")
     ok, bad = split_complete(df, ["titulo", "nota", "paises"])
